@@ -44,7 +44,7 @@ def fold_accents(c: Column | str) -> Column:
 
 def squeeze_spaces(c: Column | str) -> Column:
     """Trim white space (including CR/LF and tabs) and make inner runs one space."""
-    return F.regexp_replace(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
 def normalise_text(c: Column | str) -> Column:

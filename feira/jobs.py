@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
-from feira.plans import reports
+from feira.plans import fulfilment, payments, quality, reports, review_text, sales, sketches
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
@@ -87,3 +87,174 @@ def category_trend_matrix_as_written(
     spark: SparkSession, tables_dir: str, categories=reports.DEFAULT_CATEGORIES, year: int = reports.DEFAULT_YEAR,
 ) -> DataFrame:
     return reports.category_trend_matrix_as_written(_m(spark, tables_dir), categories, year)
+
+
+# --------------------------------------------------------------------------- sales and catalogue
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_m(spark, tables_dir))
+
+
+def category_monthly_revenue_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.category_monthly_revenue_filled(_m(spark, tables_dir))
+
+
+def category_names_english(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.category_names_english(_m(spark, tables_dir))
+
+
+def category_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.category_revenue_by_state(_m(spark, tables_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.customer_lifetime_value(_m(spark, tables_dir))
+
+
+def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.freight_share_by_category(_m(spark, tables_dir))
+
+
+def interstate_trade_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.interstate_trade_flows(_m(spark, tables_dir))
+
+
+def missing_category_months(spark: SparkSession, tables_dir: str, year: int = 2017) -> DataFrame:
+    return sales.missing_category_months(_m(spark, tables_dir), year)
+
+
+def monthly_orders_state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.monthly_orders_state_pivot(_m(spark, tables_dir))
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.order_value_percentiles(_m(spark, tables_dir))
+
+
+def revenue_growth_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.revenue_growth_by_state(_m(spark, tables_dir))
+
+
+def seller_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.seller_daily_sales(_m(spark, tables_dir))
+
+
+def seller_dependency_on_top_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.seller_dependency_on_top_customer(_m(spark, tables_dir))
+
+
+def seller_monthly_revenue_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return sales.seller_monthly_revenue_rank(_m(spark, tables_dir), k)
+
+
+def seller_revenue_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.seller_revenue_by_state_year(_m(spark, tables_dir))
+
+
+def top_products_by_category(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return sales.top_products_by_category(_m(spark, tables_dir), k)
+
+
+def delivered_volume_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.delivered_volume_by_category(_m(spark, tables_dir))
+
+
+def repeat_buyer_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.repeat_buyer_rate_by_state(_m(spark, tables_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.monthly_cohort_retention(_m(spark, tables_dir))
+
+
+def city_name_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.city_name_cleanup(_m(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- fulfilment and payments
+
+
+def canceled_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.canceled_share_by_month(_m(spark, tables_dir))
+
+
+def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.delivery_delay_by_state(_m(spark, tables_dir))
+
+
+def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
+
+
+def seller_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.seller_on_time_rate(_m(spark, tables_dir))
+
+
+def review_score_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.review_score_by_delay(_m(spark, tables_dir))
+
+
+def late_review_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.late_review_share(_m(spark, tables_dir))
+
+
+def review_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.review_coverage_by_month(_m(spark, tables_dir))
+
+
+def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.review_response_time(_m(spark, tables_dir))
+
+
+def installments_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.installments_by_state(_m(spark, tables_dir))
+
+
+def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.payment_mix_by_month(_m(spark, tables_dir))
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.payment_reconciliation(_m(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- reviews and quality
+
+
+def review_word_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return review_text.review_word_counts(_m(spark, tables_dir), k)
+
+
+def review_title_normalised_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_text.review_title_normalised_counts(_m(spark, tables_dir))
+
+
+def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_text.dedupe_reviews(_m(spark, tables_dir))
+
+
+def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_order_lines(_m(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- sketches and samples
+
+
+def approx_distinct_buyers_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_by_state_month(_m(spark, tables_dir))
+
+
+def approx_distinct_products_per_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_seller(_m(spark, tables_dir))
+
+
+def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_heavy_sellers(_m(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_m(spark, tables_dir))
+
+
+def sample_orders_by_state(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return sketches.sample_orders_by_state(_m(spark, tables_dir), fraction, seed)
