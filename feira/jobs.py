@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
-from feira.plans import fulfilment, payments, quality, reports, review_text, sales, sketches
+from feira.plans import fulfilment, maintenance, payments, quality, reports, review_text, sales, sketches
+from feira.session import run_folder
+from feira.sources.sinks import replace_folder_atomically
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
@@ -258,3 +260,40 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sample_orders_by_state(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     return sketches.sample_orders_by_state(_m(spark, tables_dir), fraction, seed)
+
+
+# --------------------------------------------------------------------------- writing jobs
+
+
+def quarantine_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean item lines and the quarantine (default: a fresh run folder); return the quarantine."""
+    out = out_dir or run_folder(spark, "quarantine_order_lines")
+    _, quarantine_path = maintenance.write_quarantine(_m(spark, tables_dir), out)
+    return spark.read.parquet(quarantine_path)
+
+
+def validate_marketplace_tables(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Count rule violations per table and write the report (default: a fresh run folder)."""
+    out = report_dir or run_folder(spark, "validate_marketplace_tables")
+    target = f"{out}/validation_report"
+    replace_folder_atomically(spark, quality.validation_counts(_m(spark, tables_dir)), target)
+    return spark.read.parquet(target)
+
+
+def export_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the nine dashboard reports, one folder each; return ``report, rows``."""
+    out = out_dir or run_folder(spark, "export_dashboard_tables")
+    return maintenance.export_dashboard(_m(spark, tables_dir), out)
+
+
+def export_pivot_workbook(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly order and revenue cross tables as CSV; return ``sheet, rows``."""
+    out = out_dir or run_folder(spark, "export_pivot_workbook")
+    return maintenance.export_pivot_workbook(_m(spark, tables_dir), out)
+
+
+def run_named_report(
+    spark: SparkSession, tables_dir: str, name: str = "seller_score_extremes", output: str | None = None, **params,
+) -> DataFrame:
+    """Run any registered report by name with its parameters."""
+    return maintenance.run_named_report(_m(spark, tables_dir), name, output, **params)

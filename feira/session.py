@@ -37,7 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     lineage or keep state need it; there is no local fallback, because a
     machine-local folder does not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -45,6 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
+    import uuid
+
+    return f"{checkpoint_root(spark)}/feira/{job}/{uuid.uuid4().hex[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext`` checkpoints at the shared folder and return it."""
     root = checkpoint_root(spark)
