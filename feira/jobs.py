@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
-from feira.plans import fulfilment, maintenance, payments, quality, reports, review_text, sales, sketches
+from feira.plans import (
+    fulfilment, graphs, maintenance, models, payments, quality, reports, review_text, sales, sketches,
+)
 from feira.session import run_folder
 from feira.sources.sinks import replace_folder_atomically
 
@@ -297,3 +299,30 @@ def run_named_report(
 ) -> DataFrame:
     """Run any registered report by name with its parameters."""
     return maintenance.run_named_report(_m(spark, tables_dir), name, output, **params)
+
+
+# --------------------------------------------------------------------------- graphs and models
+
+
+def seller_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.seller_customer_components(_m(spark, tables_dir))
+
+
+def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.product_copurchase_rank(_m(spark, tables_dir))
+
+
+def low_score_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.low_score_risk_model(_m(spark, tables_dir))
+
+
+def delivery_days_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.delivery_days_model(_m(spark, tables_dir))
+
+
+def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.review_sentiment_model(_m(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(_m(spark, tables_dir))
