@@ -29,5 +29,5 @@ def percent_label(part: Column | str, whole: Column | str) -> Column:
     Rounding the exact decimal share (not its binary double) makes a true
     half such as 0.15 go to the even digit.
     """
-    rounded = F.bround(exact_percent(part, whole), 1)
-    return F.when(rounded.isNull(), F.lit(None).cast("string")).otherwise(F.format_string("%.1f%%", rounded))
+    rounded = F.bround(exact_percent(part, whole), 1).cast("decimal(38,1)")
+    return F.concat(rounded.cast("string"), F.lit("%"))
