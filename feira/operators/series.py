@@ -78,6 +78,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     joined = left.join(renamed, cond, how)
     if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
         return joined
+    if how in ("full", "outer", "full_outer", "fullouter", "right", "right_outer", "rightouter"):
+        # A row found only on the right has its key values only on the right side.
+        keys = [F.coalesce(left[c], F.col(f"_r_{c}")).alias(c) for c in on]
+        rest = [F.col(c) for c in joined.columns if c not in on and not c.startswith("_r_")]
+        return joined.select(*keys, *rest)
     return joined.drop(*[f"_r_{c}" for c in on])
 
 
