@@ -25,6 +25,11 @@ def year_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(ts), "year")
 
 
+def month_label(ts: Column | str) -> Column:
+    """Label such as ``2016.10`` for the month of a timestamp (``yyyy``, not week-year ``YYYY``)."""
+    return F.date_format(ts, "yyyy.MM")
+
+
 def ntz(value: dt.datetime | dt.date | str) -> Column:
     """A ``TIMESTAMP_NTZ`` literal (a Python datetime would become a zoned timestamp)."""
     if isinstance(value, dt.datetime):

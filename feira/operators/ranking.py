@@ -60,7 +60,7 @@ def top_n_with_others(
     ``df`` has one row per label. Ties go to the lower label, NULL labels
     last. The ``other`` row is always present (0 when nothing is left). With
     ``skip_next`` the row ranked n+1 is left out of the ``other`` sum, which
-    is how the original pie-chart script behaved.
+    is how the first pie-chart computation behaved.
     """
     if n < 0:
         raise ValueError("n must not be negative")

@@ -69,8 +69,8 @@ def _month_state_counts(m: Marketplace, month: str) -> DataFrame:
 def state_order_share(m: Marketplace, month: str = DEFAULT_MONTH, n: int = 5, as_written: bool = False) -> DataFrame:
     """One month's orders: the n busiest customer states, one ``others`` row, and percentage shares.
 
-    ``as_written`` reproduces the original chart script, whose ``others`` row
-    skipped the state ranked n+1 (it vanished from counts and shares).
+    ``as_written`` keeps the first pie-chart computation, whose ``others``
+    row skipped the state ranked n+1 (it vanished from counts and shares).
     """
     rows = top_n_with_others(_month_state_counts(m, month), "state", "count", n, "others", skip_next=as_written)
     return share_of_total(rows, "count", "pct").select("state", "count", "pct")
@@ -254,8 +254,8 @@ def largest_item_volumes(
 ) -> DataFrame:
     """The k largest item volumes per customer state and purchase year, one candidate per item line.
 
-    Unknown (NULL) volumes rank first, as the original ``ORDER BY volume DESC``
-    did. ``delivered_only`` and ``known_only`` give the reading of the report's
+    Unknown (NULL) volumes rank first, as a SQL ``ORDER BY volume DESC``
+    puts them. ``delivered_only`` and ``known_only`` give the reading of the report's
     title: delivered orders and known volumes only.
     """
     order_rows = orders(m, "status", period="year")
@@ -428,7 +428,7 @@ def category_trend_matrix(
     months without sales; a category with no sales is all zeros. Repeated
     names collapse; columns keep the order asked for.
 
-    ``as_written`` rebuilds the original chart script: gaps are filled for
+    ``as_written`` keeps the first line-chart computation: gaps are filled for
     months 1..10 only, months 11 and 12 appear only when the first category
     sold in them, and there a category without its own row is NULL.
     """
