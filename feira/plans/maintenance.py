@@ -19,7 +19,7 @@ from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
 from feira.session import ensure_checkpoint_dir
-from feira.sources.sinks import export_report, path_exists, replace_folder_atomically, write_text_file
+from feira.sources.sinks import path_exists, replace_folder_atomically, write_text_file
 
 # ----------------------------------------------------------------------------- merges
 
@@ -208,6 +208,6 @@ def write_quarantine(m: Marketplace, out_dir: str) -> tuple[str, str]:
 
     clean, quarantine = split_order_lines(m)
     clean_path, quarantine_path = f"{out_dir}/order_products_clean", f"{out_dir}/order_products_quarantine"
-    export_report(clean, clean_path)
-    export_report(quarantine, quarantine_path)
+    replace_folder_atomically(m.spark, clean, clean_path)
+    replace_folder_atomically(m.spark, quarantine, quarantine_path)
     return clean_path, quarantine_path

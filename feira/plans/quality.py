@@ -64,40 +64,51 @@ def split_order_lines(m: Marketplace) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def validation_counts(m: Marketplace) -> DataFrame:
-    """``table, rule, violations`` for every rule of every table (0 included)."""
-    parts: list[DataFrame] = []
+# Row-level rules per table, besides key_null and duplicate_row which every table has.
+ROW_RULES = {
+    "reviews": {"score_range": "score < 1 OR score > 5"},
+    "order_products": {"negative_money": "price < 0 OR freight < 0"},
+    "payments": {"negative_money": "value < 0"},
+    "purchases": {"delivered_without_date": "status = 'delivered' AND delivered_customer_date IS NULL"},
+}
+
+# Parent-key rules: (table, rule, column, parent table).
+ORPHAN_RULES = (
+    ("order_products", "orphan_order", "order_id", "purchases"),
+    ("reviews", "orphan_order", "order_id", "purchases"),
+    ("payments", "orphan_order", "order_id", "purchases"),
+    ("order_products", "orphan_product", "product_id", "products"),
+    ("order_products", "orphan_seller", "seller_id", "sellers"),
+    ("purchases", "orphan_customer", "customer_id", "customers"),
+)
+
 
-    def add(table: str, rule: str, violations: DataFrame) -> None:
-        parts.append(violations.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                                       F.col("v").cast("bigint").alias("violations")))
+def validation_counts(m: Marketplace) -> DataFrame:
+    """``table, rule, violations`` for every rule of every table (0 included).
 
+    All row rules of a table come from one aggregation over its distinct
+    rows (grouping on every column, with the repeat count), so each table
+    is scanned and shuffled once for them; orphan rules are one left-anti
+    join each against the parent's ids.
+    """
+    parts: list[DataFrame] = []
     for name in TABLE_NAMES:
         df = m.table(name)
-        first = df.columns[0]
-        add(name, "key_null", df.agg(F.count(F.when(F.col(first).isNull(), True)).alias("v")))
+        rules = {"key_null": F.col(df.columns[0]).isNull(),
+                 **{rule: F.expr(cond) for rule, cond in ROW_RULES.get(name, {}).items()}}
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        add(name, "duplicate_row", groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("v")))
-
-    order_ids = m.purchases.select(F.col("id").alias("order_id"))
-    for name in ("order_products", "reviews", "payments"):
-        orphan = m.table(name).select("order_id").join(order_ids, "order_id", "left_anti")
-        add(name, "orphan_order", orphan.agg(F.count(F.lit(1)).alias("v")))
-    lines = m.order_products
-    add("order_products", "orphan_product", lines.select("product_id").join(
-        m.products.select(F.col("id").alias("product_id")), "product_id", "left_anti").agg(F.count(F.lit(1)).alias("v")))
-    add("order_products", "orphan_seller", lines.select("seller_id").join(
-        m.sellers.select(F.col("id").alias("seller_id")), "seller_id", "left_anti").agg(F.count(F.lit(1)).alias("v")))
-    add("purchases", "orphan_customer", m.purchases.select("customer_id").join(
-        m.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("v")))
-    add("reviews", "score_range", m.reviews.agg(
-        F.count(F.when((F.col("score") < 1) | (F.col("score") > 5), True)).alias("v")))
-    add("order_products", "negative_money", lines.agg(
-        F.count(F.when((F.col("price") < 0) | (F.col("freight") < 0), True)).alias("v")))
-    add("payments", "negative_money", m.payments.agg(F.count(F.when(F.col("value") < 0, True)).alias("v")))
-    add("purchases", "delivered_without_date", m.purchases.agg(F.count(F.when(
-        (F.col("status") == "delivered") & F.col("delivered_customer_date").isNull(), True)).alias("v")))
+        counts = groups.agg(
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_row"),
+            *[F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).alias(rule) for rule, cond in rules.items()],
+        )
+        names = ["key_null", "duplicate_row", *[r for r in rules if r != "key_null"]]
+        stacked = F.expr("stack({}, {})".format(len(names), ", ".join(f"'{r}', `{r}`" for r in names)))
+        parts.append(counts.select(F.lit(name).alias("table"), stacked.alias("rule", "violations")))
+    for table, rule, column, parent in ORPHAN_RULES:
+        ids = m.table(parent).select(F.col("id").alias(column))
+        orphans = m.table(table).select(column).join(ids, column, "left_anti").agg(F.count(F.lit(1)).alias("v"))
+        parts.append(orphans.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.col("v").alias("violations")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select("table", "rule", F.col("violations").cast("bigint").alias("violations"))

@@ -64,11 +64,8 @@ def category_monthly_revenue_filled(m: Marketplace) -> DataFrame:
         _category_lines(m, "month").groupBy("category_name", F.col("period").alias("month"))
         .agg(F.sum("price").alias("revenue"))
     )
-    spans = monthly.groupBy("category_name").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    everything = Window.partitionBy()
-    spans = spans.select(
-        "category_name", F.min("lo").over(everything).alias("first"), F.max("hi").over(everything).alias("last")
-    )
+    first, last = monthly.agg(F.min("month")).scalar(), monthly.agg(F.max("month")).scalar()
+    spans = monthly.select("category_name").distinct().select("category_name", first.alias("first"), last.alias("last"))
     grid = month_grid(spans, "first", "last", "month")
     filled = null_safe_join(grid, monthly, ["category_name", "month"], "left")
     return filled.select("category_name", "month", money(F.coalesce("revenue", F.lit(0))).alias("revenue"))
@@ -129,8 +126,10 @@ def customer_lifetime_value(m: Marketplace) -> DataFrame:
         F.col("id").alias("order_id"), "customer_id", "purchase_timestamp"
     ).join(customer_persons(m), "customer_id")
     with_spend = person_orders.join(order_totals(m), "order_id", "left")
+    # Order ids are unique in purchases and order_totals has one row per order,
+    # so counting rows counts distinct orders without a second shuffle.
     return with_spend.groupBy("unique_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.min("purchase_timestamp").alias("first_purchase"),
         F.max("purchase_timestamp").alias("last_purchase"),
         money(F.coalesce(F.sum("total"), F.lit(0))).alias("spend"),
@@ -436,8 +435,9 @@ def repeat_buyer_rate_by_state(m: Marketplace) -> DataFrame:
     joined = m.purchases.select(
         F.col("id").alias("order_id"), "customer_id", "purchase_timestamp"
     ).join(m.customers.select(F.col("id").alias("customer_id"), "unique_id", "state"), "customer_id")
+    # One row per order (order ids are unique), so a row count is the number of distinct orders.
     persons = joined.groupBy("unique_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.min(F.struct("purchase_timestamp", "order_id", "state")).alias("first"),
     )
     by_state = persons.groupBy(F.col("first.state").alias("state")).agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feira.model import TABLE_SCHEMAS, table_path
+from feira.sources.sinks import replace_folder_atomically
 
 # Raw export layout: table -> (file name, raw column names in file order).
 # The raw names are those of the public marketplace export, including its
@@ -84,7 +85,10 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def ingest_csv_tables(
     spark: SparkSession, source_dir: str, target_dir: str, tables=None, file_names: dict | None = None,
 ) -> DataFrame:
-    """Load raw CSV files into Parquet tables ``<target_dir>/<table>.parquet`` (overwritten on rerun).
+    """Load raw CSV files into Parquet tables ``<target_dir>/<table>.parquet`` (replaced on rerun).
+
+    Each table is written to a staging folder and renamed into place, so a
+    failed run leaves the previous table whole.
 
     Files not named in ``RAW_EXPORT`` (such as the geolocation file) are
     never read. Returns ``table, rows`` with the rows written per table.
@@ -97,7 +101,7 @@ def ingest_csv_tables(
             continue
         df = read_raw_csv(spark, f"{source_dir.rstrip('/')}/{file_name}", table)
         out = table_path(target_dir, table)
-        df.write.mode("overwrite").parquet(out)
+        replace_folder_atomically(spark, df, out)
         written = spark.read.parquet(out).select(F.lit(table).alias("table"), F.lit(1).alias("_one"))
         counts.append(written.groupBy("table").agg(F.count("_one").alias("rows")))
     result = counts[0]
