@@ -83,6 +83,7 @@ def state_order_share_as_written(m: Marketplace, month: str = DEFAULT_MONTH, n:
 def state_order_share_labels(m: Marketplace, month: str = DEFAULT_MONTH, n: int = 5) -> DataFrame:
     """The order share rows with pie-chart labels such as ``22.2%`` (half to even, one decimal)."""
     rows = top_n_with_others(_month_state_counts(m, month), "state", "count", n, "others")
+    # rows holds at most n + 1 rows (the head and "others"), so one window over all of them is bounded.
     total = F.sum("count").over(Window.partitionBy())
     return rows.select("state", "count", percent_label(F.col("count"), total).alias("label"))
 

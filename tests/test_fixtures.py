@@ -24,7 +24,9 @@ def rows(df):
 def same(actual, expected):
     def norm(row):
         return tuple(round(v, 6) if isinstance(v, float) else v for v in row)
-    key = lambda r: tuple((v is None, str(v)) for v in r)
+
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
     a, e = sorted(map(norm, actual), key=key), sorted(map(norm, expected), key=key)
     assert a == e, (a, e)
 
