@@ -25,6 +25,10 @@ def seller_score_extremes(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     return reports.seller_score_extremes(_m(spark, tables_dir), k)
 
 
+def seller_score_extremes_monthly(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return reports.seller_score_extremes_monthly(_m(spark, tables_dir), k)
+
+
 def monthly_orders_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_orders_by_state(_m(spark, tables_dir))
 
@@ -111,6 +115,10 @@ def category_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
     return sales.category_revenue_by_state(_m(spark, tables_dir))
 
 
+def category_share_of_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.category_share_of_state_revenue(_m(spark, tables_dir))
+
+
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.customer_lifetime_value(_m(spark, tables_dir))
 
@@ -186,6 +194,10 @@ def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.delivery_delay_by_state(_m(spark, tables_dir))
 
 
+def delivery_delay_by_seller_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.delivery_delay_by_seller_state(_m(spark, tables_dir))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
 

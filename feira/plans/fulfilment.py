@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.dates import days_between, hours_between, month_start
 from feira.model import Marketplace
-from feira.plans.common import customer_states
+from feira.plans.common import customer_states, seller_states
 
 
 def _delivered(m: Marketplace) -> DataFrame:
@@ -62,6 +62,44 @@ GROUP BY 1, 2
 """
 
 
+def delivery_delay_by_seller_state(m: Marketplace) -> DataFrame:
+    """Delivered shipments per seller state and customer state: mean days late and share late.
+
+    A shipment is one seller's part of an order: an order with two sellers
+    counts once for each, and one seller's many lines of an order count
+    once. Separating the sending state from the receiving one tells slow
+    senders from distant receivers.
+    """
+    shipments = m.order_products.select("order_id", "seller_id").distinct()
+    delivered = _delivered(m).select(
+        F.col("id").alias("order_id"), "customer_id",
+        days_between("estimated_delivery_date", "delivered_customer_date").alias("delay"),
+        (F.col("delivered_customer_date") > F.col("estimated_delivery_date")).alias("late"),
+    )
+    joined = (
+        shipments.join(delivered, "order_id")
+        .join(customer_states(m).withColumnRenamed("state", "customer_state"), "customer_id")
+        .join(seller_states(m).withColumnRenamed("state", "seller_state"), "seller_id")
+    )
+    return joined.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg("delay").alias("mean_delay_days"),
+        (F.count(F.when(F.col("late"), True)) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+DELIVERY_DELAY_BY_SELLER_STATE_SQL = """
+WITH sh AS (SELECT DISTINCT order_id, seller_id FROM order_products)
+SELECT s.state AS seller_state, c.state AS customer_state, COUNT(*) AS shipments,
+       AVG(epoch_us(p.delivered_customer_date - p.estimated_delivery_date) / 86400e6) AS mean_delay_days,
+       CAST(COUNT(*) FILTER (WHERE p.delivered_customer_date > p.estimated_delivery_date) AS DOUBLE) / COUNT(*) AS late_share
+FROM sh JOIN purchases p ON p.id = sh.order_id JOIN customers c ON c.id = p.customer_id
+JOIN sellers s ON s.id = sh.seller_id
+WHERE p.status = 'delivered' AND p.delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def order_fulfilment_times(m: Marketplace) -> DataFrame:
     """Mean hours from purchase to approval, carrier hand-over and delivery, per purchase month."""
     p = m.purchases

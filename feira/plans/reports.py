@@ -365,8 +365,8 @@ SELECT state, period, seller_id, score FROM r WHERE rn = 1 ORDER BY state NULLS
 """
 
 
-def seller_score_extremes(m: Marketplace, k: int = 3) -> DataFrame:
-    """The k lowest and k highest rated sellers per seller state and purchase year.
+def seller_score_extremes(m: Marketplace, k: int = 3, period: str = "year") -> DataFrame:
+    """The k lowest and k highest rated sellers per seller state and purchase year (or month).
 
     A seller's score is the mean of per-order means, so each order counts
     once however many lines and reviews it has. Both rankings are
@@ -376,7 +376,7 @@ def seller_score_extremes(m: Marketplace, k: int = 3) -> DataFrame:
     seller_orders = (
         m.order_products.select("order_id", "seller_id")
         .join(order_mean, "order_id")
-        .join(orders(m, period="year").drop("customer_id"), "order_id")
+        .join(orders(m, period=period).drop("customer_id"), "order_id")
         .select("seller_id", "period", "order_id", "order_score").distinct()
     )
     scored = (
@@ -406,6 +406,15 @@ UNION ALL
 SELECT period, state, seller_id, score, CAST(range AS INTEGER) AS range, type FROM hi WHERE range <= 3
 """
 
+# The same report by purchase month, the dashboard's drill-down below the year.
+SELLER_SCORE_EXTREMES_MONTHLY_SQL = SELLER_SCORE_EXTREMES_SQL.replace("date_trunc('year'", "date_trunc('month'")
+
+
+def seller_score_extremes_monthly(m: Marketplace, k: int = 3) -> DataFrame:
+    """The k lowest and k highest rated sellers per seller state and purchase month."""
+    return seller_score_extremes(m, k, period="month")
+
+
 
 # --------------------------------------------------------------------------- category trend matrix
 

@@ -120,6 +120,36 @@ GROUP BY 1, 2, 3
 """
 
 
+def category_share_of_state_revenue(m: Marketplace) -> DataFrame:
+    """Each product category's share (0-100) of a customer state's item revenue in a purchase year.
+
+    Sums stay exact decimals until the division. The share window runs over
+    the aggregated cells, one row per category within a state and year.
+    """
+    joined = _category_lines(m, "year").join(customer_states(m), "customer_id")
+    cells = joined.groupBy("state", F.col("period").alias("year"), "category_name").agg(
+        F.sum("price").alias("_revenue")
+    )
+    total = F.sum("_revenue").over(Window.partitionBy("state", "year"))
+    return cells.select(
+        "state", "year", "category_name", money("_revenue").alias("revenue"),
+        F.try_divide(F.col("_revenue").cast("double") * F.lit(100.0), total.cast("double")).alias("share_pct"),
+    )
+
+
+CATEGORY_SHARE_OF_STATE_REVENUE_SQL = """
+WITH g AS (
+  SELECT c.state, CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS year, pr.category_name,
+         SUM(op.price) AS revenue
+  FROM order_products op JOIN purchases p ON p.id = op.order_id
+  JOIN customers c ON c.id = p.customer_id JOIN products pr ON pr.id = op.product_id
+  GROUP BY 1, 2, 3)
+SELECT state, year, category_name, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue AS DOUBLE) * 100.0 / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY state, year) AS DOUBLE), 0) AS share_pct
+FROM g
+"""
+
+
 def customer_lifetime_value(m: Marketplace) -> DataFrame:
     """Per person (customers.unique_id): orders, first and last purchase, and spend on item lines."""
     person_orders = m.purchases.select(

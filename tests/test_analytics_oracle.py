@@ -41,6 +41,10 @@ CASES = [
     ("dedupe_reviews", jobs.dedupe_reviews, review_text.DEDUPE_REVIEWS_SQL),
     ("dedupe_order_lines", jobs.dedupe_order_lines, quality.DEDUPE_ORDER_LINES_SQL),
     ("approx_heavy_sellers", jobs.approx_heavy_sellers, sketches.APPROX_HEAVY_SELLERS_SQL),
+    ("category_share_of_state_revenue", jobs.category_share_of_state_revenue,
+     sales.CATEGORY_SHARE_OF_STATE_REVENUE_SQL),
+    ("delivery_delay_by_seller_state", jobs.delivery_delay_by_seller_state,
+     fulfilment.DELIVERY_DELAY_BY_SELLER_STATE_SQL),
 ]
 
 
@@ -49,7 +53,7 @@ def test_plan_matches_sql(spark, sf001, name, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_plan_matches_sql_on_odd_rows(spark, name, job, sql):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os

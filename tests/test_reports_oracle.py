@@ -18,6 +18,8 @@ CASES = [
     ("seller_score_change", jobs.seller_score_change, reports.SELLER_SCORE_CHANGE_SQL, False),
     ("best_seller_by_state", jobs.best_seller_by_state, reports.BEST_SELLER_BY_STATE_SQL, True),
     ("seller_score_extremes", jobs.seller_score_extremes, reports.SELLER_SCORE_EXTREMES_SQL, False),
+    ("seller_score_extremes_monthly", jobs.seller_score_extremes_monthly, reports.SELLER_SCORE_EXTREMES_MONTHLY_SQL,
+     False),
     ("state_order_share", jobs.state_order_share, reports.STATE_ORDER_SHARE_SQL, False),
     ("state_order_share_as_written", jobs.state_order_share_as_written, reports.STATE_ORDER_SHARE_AS_WRITTEN_SQL, False),
     ("category_trend_matrix", jobs.category_trend_matrix, reports.CATEGORY_TREND_MATRIX_SQL, True),
@@ -30,3 +32,11 @@ CASES = [
 def test_report_matches_sql(spark, sf001, name, job, sql, ordered):
     df = job(spark, sf001)
     assert_matches_sql(df, sql, sf001, ordered=ordered)
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, name, job, sql, ordered):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches_sql(job(spark, odd), sql, odd, ordered=ordered)
