@@ -34,14 +34,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` setting (or the directory
     already given to ``SparkContext.setCheckpointDir``). Jobs that cut
-    lineage or keep state need it; there is no local fallback, because a
-    machine-local folder does not survive the loss of an executor.
+    lineage or keep state need it. On a cluster there is no fallback,
+    because a machine-local folder does not survive the loss of an
+    executor. A ``local[...]`` session runs its executors in the driver's
+    own process, so there, and only there, an unset folder is replaced by
+    a fresh one made for this session.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
