@@ -3,7 +3,8 @@
 On a cluster the master, memory and shuffle sizing come from spark-submit;
 ``build_session`` only adds what every report relies on: adaptive query
 execution (partition coalescing and skew-join splitting at run time), the
-UTC session zone and a disabled web UI.
+UTC session zone, a disabled web UI and the RocksDB state store for
+streams.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (seen keys of the deduplicating streams, running aggregates) lives in RocksDB
+    # off the JVM heap, and each micro-batch commits only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -10,8 +10,9 @@ the same table if a batch is replayed after a failure.
 
 Aggregates keep late rows of any age in their own period, so they run
 without a watermark; their state is one row per output key. Deduplicating
-jobs keep every key they have seen (as the result requires); on a cluster
-the RocksDB state store keeps that state off the JVM heap.
+jobs keep every key they have seen (as the result requires); sessions from
+``feira.build_session`` keep that state in the RocksDB state store, off the
+JVM heap.
 """
 
 from __future__ import annotations
