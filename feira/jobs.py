@@ -119,6 +119,10 @@ def category_share_of_state_revenue(spark: SparkSession, tables_dir: str) -> Dat
     return sales.category_share_of_state_revenue(_m(spark, tables_dir))
 
 
+def monthly_active_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.monthly_active_sellers(_m(spark, tables_dir))
+
+
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.customer_lifetime_value(_m(spark, tables_dir))
 
@@ -198,6 +202,10 @@ def delivery_delay_by_seller_state(spark: SparkSession, tables_dir: str) -> Data
     return fulfilment.delivery_delay_by_seller_state(_m(spark, tables_dir))
 
 
+def category_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.category_review_scores(_m(spark, tables_dir))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
 

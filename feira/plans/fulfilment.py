@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.dates import days_between, hours_between, month_start
 from feira.model import Marketplace
-from feira.plans.common import customer_states, seller_states
+from feira.plans.common import customer_states, orders, product_categories, seller_states
 
 
 def _delivered(m: Marketplace) -> DataFrame:
@@ -233,3 +233,34 @@ SELECT CAST(date_trunc('month', creation_date) AS DATE) AS month, COUNT(*) AS re
        COUNT(*) FILTER (WHERE epoch_us(answer_timestamp - creation_date) > 72 * 3600e6) AS late_answers
 FROM r GROUP BY 1
 """
+
+
+def category_review_scores(m: Marketplace) -> DataFrame:
+    """Reviewed orders, mean score and share of low scores (1 or 2) per product category and purchase year.
+
+    An order's score is the mean of its review rows, and the order counts
+    once for each distinct category among its lines, however many lines or
+    reviews it has. Reviews are reduced to one row per order before they
+    meet the item lines.
+    """
+    order_score = m.reviews.groupBy("order_id").agg(F.avg("score").alias("order_score"))
+    order_categories = (
+        m.order_products.select("order_id", "product_id").join(product_categories(m), "product_id")
+        .select("order_id", "category_name").distinct()
+    )
+    joined = order_categories.join(order_score, "order_id").join(orders(m, period="year"), "order_id")
+    return joined.groupBy("category_name", F.col("period").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("order_score").alias("mean_score"),
+        (F.count(F.when(F.col("order_score") <= 2, True)) / F.count(F.lit(1))).alias("low_share"),
+    )
+
+
+CATEGORY_REVIEW_SCORES_SQL = """
+WITH o AS (SELECT order_id, AVG(score) AS s FROM reviews GROUP BY 1),
+oc AS (SELECT DISTINCT op.order_id, pr.category_name FROM order_products op JOIN products pr ON pr.id = op.product_id)
+SELECT oc.category_name, CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS year, COUNT(*) AS orders,
+       AVG(o.s) AS mean_score, CAST(COUNT(*) FILTER (WHERE o.s <= 2) AS DOUBLE) / COUNT(*) AS low_share
+FROM oc JOIN o ON o.order_id = oc.order_id JOIN purchases p ON p.id = oc.order_id
+GROUP BY 1, 2
+"""

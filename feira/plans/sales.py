@@ -150,6 +150,36 @@ FROM g
 """
 
 
+def monthly_active_sellers(m: Marketplace) -> DataFrame:
+    """Sellers with at least one item line per purchase month, and how many of them sold for the first time.
+
+    The first-month window runs over one row per seller and month, so even
+    the busiest seller's window partition holds only its months.
+    """
+    seller_months = (
+        _lines(m, "order_id", "seller_id").where(F.col("seller_id").isNotNull())
+        .join(orders(m, period="month"), "order_id")
+        .select("seller_id", F.col("period").alias("month")).distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("seller_id"))
+    tagged = seller_months.withColumn("first_month", first)
+    return tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_sellers"),
+        F.count(F.when(F.col("month") == F.col("first_month"), True)).alias("new_sellers"),
+    )
+
+
+MONTHLY_ACTIVE_SELLERS_SQL = """
+WITH sm AS (
+  SELECT DISTINCT op.seller_id, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS month
+  FROM order_products op JOIN purchases p ON p.id = op.order_id WHERE op.seller_id IS NOT NULL),
+f AS (SELECT seller_id, MIN(month) AS first_month FROM sm GROUP BY 1)
+SELECT sm.month, COUNT(*) AS active_sellers, COUNT(*) FILTER (WHERE sm.month = f.first_month) AS new_sellers
+FROM sm JOIN f ON f.seller_id = sm.seller_id
+GROUP BY 1
+"""
+
+
 def customer_lifetime_value(m: Marketplace) -> DataFrame:
     """Per person (customers.unique_id): orders, first and last purchase, and spend on item lines."""
     person_orders = m.purchases.select(

@@ -45,6 +45,8 @@ CASES = [
      sales.CATEGORY_SHARE_OF_STATE_REVENUE_SQL),
     ("delivery_delay_by_seller_state", jobs.delivery_delay_by_seller_state,
      fulfilment.DELIVERY_DELAY_BY_SELLER_STATE_SQL),
+    ("monthly_active_sellers", jobs.monthly_active_sellers, sales.MONTHLY_ACTIVE_SELLERS_SQL),
+    ("category_review_scores", jobs.category_review_scores, fulfilment.CATEGORY_REVIEW_SCORES_SQL),
 ]
 
 
