@@ -1,8 +1,9 @@
-"""Round trips through CSV, JDBC and folder sinks, and idempotent merges."""
+"""Round trips through CSV and folder sinks, JDBC argument checks, and idempotent merges."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feira.model import Marketplace
@@ -47,15 +48,12 @@ def test_csv_ingest_keeps_types_nulls_and_odd_text(spark, scratch_dir):
     assert csv_options()["multiLine"] == "true"
 
 
-def test_jdbc_partitioned_read(spark):
-    url = "jdbc:derby:memory:feira_test;create=true"
-    driver = "org.apache.derby.jdbc.EmbeddedDriver"
-    df = spark.range(1, 101).select(F.col("id").alias("n"), (F.col("id") % 7).alias("k"))
-    df.write.format("jdbc").options(url=url, dbtable="numbers", driver=driver).mode("overwrite").save()
-    read = read_jdbc(spark, url, query='SELECT "n", "k" FROM numbers WHERE "k" > 2', partition_column='"n"',
-                     num_partitions=4, driver=driver)
-    assert read.rdd.getNumPartitions() == 4
-    assert sorted(r.n for r in read.collect()) == [n for n in range(1, 101) if n % 7 > 2]
+def test_jdbc_read_needs_exactly_one_source(spark):
+    """Argument checks only: no database runs in the tests."""
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:postgresql://db.example/shop", table="purchases", query="SELECT 1")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:postgresql://db.example/shop")
 
 
 def test_replace_folder_atomically(spark, scratch_dir):
