@@ -123,6 +123,10 @@ def monthly_active_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.monthly_active_sellers(_m(spark, tables_dir))
 
 
+def orders_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.orders_by_weekday_hour(_m(spark, tables_dir))
+
+
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.customer_lifetime_value(_m(spark, tables_dir))
 
@@ -206,6 +210,14 @@ def category_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.category_review_scores(_m(spark, tables_dir))
 
 
+def order_status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.order_status_by_month(_m(spark, tables_dir))
+
+
+def freight_by_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.freight_by_customer_state(_m(spark, tables_dir))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
 

@@ -264,3 +264,41 @@ SELECT oc.category_name, CAST(date_trunc('year', p.purchase_timestamp) AS DATE)
 FROM oc JOIN o ON o.order_id = oc.order_id JOIN purchases p ON p.id = oc.order_id
 GROUP BY 1, 2
 """
+
+
+def order_status_by_month(m: Marketplace) -> DataFrame:
+    """Orders per purchase month and status, the funnel from created to delivered or canceled."""
+    return m.purchases.groupBy(month_start("purchase_timestamp").alias("month"), "status").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+
+
+ORDER_STATUS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', purchase_timestamp) AS DATE) AS month, status, COUNT(*) AS orders
+FROM purchases GROUP BY 1, 2
+"""
+
+
+def freight_by_customer_state(m: Marketplace) -> DataFrame:
+    """Item lines, mean freight per line and freight's share of what buyers paid, per customer state and year."""
+    lines = m.order_products.select("order_id", "price", "freight").join(orders(m, period="year"), "order_id")
+    sums = lines.join(customer_states(m), "customer_id").groupBy("state", F.col("period").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("freight").cast("double").alias("mean_freight"),
+        F.sum("price").alias("_price"), F.sum("freight").alias("_freight"),
+    )
+    paid = F.col("_price").cast("double") + F.col("_freight").cast("double")
+    return sums.select(
+        "state", "year", "lines", "mean_freight",
+        F.try_divide(F.col("_freight").cast("double"), paid).alias("freight_share"),
+    )
+
+
+FREIGHT_BY_CUSTOMER_STATE_SQL = """
+SELECT c.state, CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS year, COUNT(*) AS lines,
+       AVG(op.freight) AS mean_freight,
+       CAST(SUM(op.freight) AS DOUBLE)
+         / NULLIF(CAST(SUM(op.price) AS DOUBLE) + CAST(SUM(op.freight) AS DOUBLE), 0) AS freight_share
+FROM order_products op JOIN purchases p ON p.id = op.order_id JOIN customers c ON c.id = p.customer_id
+GROUP BY 1, 2
+"""

@@ -180,6 +180,20 @@ GROUP BY 1
 """
 
 
+def orders_by_weekday_hour(m: Marketplace) -> DataFrame:
+    """Orders by ISO weekday of purchase (1 Monday .. 7 Sunday) and hour of day, for a buying-time heat map."""
+    ts = F.col("purchase_timestamp")
+    return m.purchases.groupBy(
+        (F.weekday(ts) + F.lit(1)).alias("weekday"), F.hour(ts).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("orders"))
+
+
+ORDERS_BY_WEEKDAY_HOUR_SQL = """
+SELECT isodow(purchase_timestamp) AS weekday, hour(purchase_timestamp) AS hour, COUNT(*) AS orders
+FROM purchases GROUP BY 1, 2
+"""
+
+
 def customer_lifetime_value(m: Marketplace) -> DataFrame:
     """Per person (customers.unique_id): orders, first and last purchase, and spend on item lines."""
     person_orders = m.purchases.select(

@@ -47,6 +47,9 @@ CASES = [
      fulfilment.DELIVERY_DELAY_BY_SELLER_STATE_SQL),
     ("monthly_active_sellers", jobs.monthly_active_sellers, sales.MONTHLY_ACTIVE_SELLERS_SQL),
     ("category_review_scores", jobs.category_review_scores, fulfilment.CATEGORY_REVIEW_SCORES_SQL),
+    ("orders_by_weekday_hour", jobs.orders_by_weekday_hour, sales.ORDERS_BY_WEEKDAY_HOUR_SQL),
+    ("order_status_by_month", jobs.order_status_by_month, fulfilment.ORDER_STATUS_BY_MONTH_SQL),
+    ("freight_by_customer_state", jobs.freight_by_customer_state, fulfilment.FREIGHT_BY_CUSTOMER_STATE_SQL),
 ]
 
 
