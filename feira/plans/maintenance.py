@@ -1,10 +1,10 @@
 """Table maintenance: key-based merges, incremental report refresh, exports and the report registry.
 
 Parquet folders have no transactions, so merges rewrite only the partitions
-they touch (dynamic partition overwrite). The rows of those partitions are
-first materialised with a reliable ``checkpoint()`` in the shared
-checkpoint folder, because a job must not overwrite the files it is still
-reading.
+they touch. The new partitions are written to a staging folder while the
+table is still whole; then each old partition folder is moved aside and
+the new one renamed into place (``feira.sources.sinks.replace_partitions``),
+so no job overwrites files it is still reading and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,22 +18,14 @@ from feira.functions.dates import month_start
 from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
-from feira.session import ensure_checkpoint_dir
-from feira.sources.sinks import path_exists, replace_folder_atomically, write_text_file
+from feira.sources.sinks import path_exists, replace_folder_atomically, replace_partitions, write_text_file
 
 # ----------------------------------------------------------------------------- merges
 
 
 def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
-    """Create (or replace) a table partitioned by ``partition_column``."""
-    df.write.mode("overwrite").partitionBy(partition_column).parquet(path)
-
-
-def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_column: str) -> None:
-    ensure_checkpoint_dir(spark)
-    materialised = rows.checkpoint(eager=True)
-    (materialised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    """Create (or replace, moving the old table aside) a table partitioned by ``partition_column``."""
+    replace_folder_atomically(df.sparkSession, df, path, partition_by=partition_column)
 
 
 def merge_by_key(
@@ -57,9 +49,9 @@ def merge_by_key(
     upd_keys = upd.select(*keys)
     replaced = null_safe_join(base, upd_keys, keys, "left_semi")
     touched = upd.select(partition_column).unionByName(replaced.select(partition_column)).distinct()
-    affected = base.join(touched, partition_column, "left_semi")
+    affected = null_safe_join(base, touched, [partition_column], "left_semi")
     merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd.select(*cols))
-    _overwrite_partitions(spark, merged, path, partition_column)
+    replace_partitions(spark, merged, path, partition_column, touched)
     return spark.read.parquet(path)
 
 
@@ -99,13 +91,13 @@ def refresh_monthly_orders(
         m = Marketplace.of(spark, purchases=new_orders, customers=customers)
         batch = reports.monthly_orders_by_state(m).select("state", "period", F.col("count").alias("added"))
         current = spark.read.parquet(report_path)
-        old = current.join(batch.select("period").distinct(), "period", "left_semi")
+        old = null_safe_join(current, batch.select("period").distinct(), ["period"], "left_semi")
         merged = null_safe_join(old, batch, ["state", "period"], "full").select(
             "state",
             (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("count"),
             "period",
         )
-        _overwrite_partitions(spark, merged, report_path, "period")
+        replace_partitions(spark, merged, report_path, "period", batch.select("period"))
         write_text_file(spark, marker, batch_id)
     return spark.read.parquet(report_path).select("state", "period", "count")
 

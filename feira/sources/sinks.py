@@ -4,14 +4,20 @@
 beside the target and then renames it into place through the Hadoop file
 system of the target path (HDFS, object stores, local). The previous
 folder is moved aside under ``_previous`` rather than deleted, so its
-removal stays the owner's decision.
+removal stays the owner's decision. ``replace_partitions`` does the same
+for single partitions of a partitioned table.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Folder value Spark writes for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None,
@@ -60,7 +66,9 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
-def replace_folder_atomically(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> str:
+def replace_folder_atomically(
+    spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet", partition_by=None,
+) -> str:
     """Write ``df`` as the folder ``target``; readers see the old or the new folder, never a partial one.
 
     Returns the run id used for the staging and ``_previous`` names.
@@ -68,7 +76,7 @@ def replace_folder_atomically(spark: SparkSession, df: DataFrame, target: str, f
     run = uuid.uuid4().hex[:12]
     parent, name = target.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{run}"
-    export_report(df, staging, fmt, mode="errorifexists")
+    export_report(df, staging, fmt, mode="errorifexists", partition_by=partition_by)
     fs, jtarget = _fs(spark, target)
     jvm = spark.sparkContext._jvm
     if fs.exists(jtarget):
@@ -79,3 +87,59 @@ def replace_folder_atomically(spark: SparkSession, df: DataFrame, target: str, f
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jtarget):
         raise OSError(f"could not publish {target}")
     return run
+
+
+def _unescape(value: str) -> str:
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda g: chr(int(g.group(1), 16)), value)
+
+
+def _partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """Partition value (as text) -> folder name, for the ``column=value`` folders directly under ``root``."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return {}
+    prefix = f"{column}="
+    found = {}
+    for status in fs.listStatus(jroot):
+        folder = status.getPath().getName()
+        if status.isDirectory() and folder.startswith(prefix):
+            found[_unescape(folder[len(prefix):])] = folder
+    return found
+
+
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, target: str, partition_column: str, touched: DataFrame,
+) -> str:
+    """Make ``rows`` the whole content of the partitions named in ``touched`` of the Parquet table ``target``.
+
+    ``touched`` holds the partition values to replace (a column named
+    ``partition_column``); a touched partition without rows ends up absent.
+    The new partitions are written to a staging folder first, so the table
+    is only read while it is still whole; then each old partition folder is
+    moved aside under ``_previous`` and its new folder renamed into place.
+    Nothing is deleted. Only the touched values (at most one per partition)
+    reach the driver. Returns the run id of the staging and ``_previous``
+    names.
+    """
+    run = uuid.uuid4().hex[:12]
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{run}"
+    previous = f"{parent}/_previous/{name}-{run}"
+    rows.write.mode("errorifexists").partitionBy(partition_column).parquet(staging)
+    values = {
+        NULL_PARTITION if r[0] is None else r[0]
+        for r in touched.select(F.col(partition_column).cast("string")).distinct().collect()
+    }
+    old = _partition_folders(spark, target, partition_column)
+    new = _partition_folders(spark, staging, partition_column)
+    fs, _ = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for value in sorted(values | set(new)):
+        if value in old:
+            fs.mkdirs(path(previous))
+            if not fs.rename(path(f"{target}/{old[value]}"), path(f"{previous}/{old[value]}")):
+                raise OSError(f"could not move partition {old[value]} of {target} aside")
+        if value in new:
+            if not fs.rename(path(f"{staging}/{new[value]}"), path(f"{target}/{new[value]}")):
+                raise OSError(f"could not publish partition {new[value]} of {target}")
+    return run

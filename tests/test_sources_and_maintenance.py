@@ -10,7 +10,7 @@ from feira.model import Marketplace
 from feira.plans import maintenance, reports
 from feira.sources.files import RAW_EXPORT, csv_options, ingest_csv_tables, read_raw_csv
 from feira.sources.jdbc import read_jdbc
-from feira.sources.sinks import replace_folder_atomically
+from feira.sources.sinks import replace_folder_atomically, replace_partitions
 from tests.fixtures import frame
 
 
@@ -64,6 +64,32 @@ def test_replace_folder_atomically(spark, scratch_dir):
     assert len(os.listdir(os.path.join(scratch_dir, "out", "_previous"))) == 1
 
 
+def test_replace_partitions_moves_old_partitions_aside(spark, scratch_dir):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("p", T.StringType())])
+    target = os.path.join(scratch_dir, "table")
+    start = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c/d"), (6, "e")]
+    maintenance.write_partitioned(spark.createDataFrame(start, schema), target, "p")
+    new_rows = spark.createDataFrame([(10, "a"), (11, None), (12, "c/d"), (13, "f")], schema)
+    touched = spark.createDataFrame([("a",), (None,), ("c/d",), ("e",), ("f",)], "p string")
+    replace_partitions(spark, new_rows, target, "p", touched)
+    got = sorted((r.k, r.p) for r in spark.read.parquet(target).collect())
+    # "b" was not touched; "e" was touched without new rows, so it is gone.
+    assert got == [(3, "b"), (10, "a"), (11, None), (12, "c/d"), (13, "f")]
+    (moved,) = os.listdir(os.path.join(scratch_dir, "_previous"))
+    aside = sorted(os.listdir(os.path.join(scratch_dir, "_previous", moved)))
+    assert len(aside) == 4 and all(name.startswith("p=") for name in aside)
+
+
+def test_merge_moves_a_key_to_its_new_partition(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "keyed")
+    base = spark.createDataFrame([(1, "x", 1), (2, "y", 2)], "id long, v string, part int")
+    maintenance.write_partitioned(base, path, "part")
+    moved = spark.createDataFrame([(1, "x2", 3)], "id long, v string, part int")
+    got = maintenance.merge_by_key(spark, path, moved, ["id"], "part")
+    assert sorted(tuple(r) for r in got.select("id", "v", "part").collect()) == [(1, "x2", 3), (2, "y", 2)]
+
+
 def test_merge_by_key_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "orders")
     base = frame(spark, "purchases", [
