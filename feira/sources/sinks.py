@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def export_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None,
+def export_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", partition_by=None,
                   options: dict | None = None) -> None:
-    """Write a report for a BI or spreadsheet tool (``parquet`` or ``csv`` with a header)."""
+    """Write a report for a BI or spreadsheet tool (``parquet`` or ``csv`` with a header) to a new folder.
+
+    To refresh an existing report folder use ``replace_folder_atomically``,
+    which keeps the previous folder instead of deleting it.
+    """
     writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if fmt == "csv":
         writer = writer.option("header", "true")
