@@ -18,7 +18,9 @@ from feira.functions.dates import month_start
 from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
-from feira.sources.sinks import path_exists, replace_folder_atomically, replace_partitions, write_text_file
+from feira.sources.sinks import (
+    in_partitions, path_exists, replace_folder_atomically, replace_partitions, touched_partitions, write_text_file,
+)
 
 # ----------------------------------------------------------------------------- merges
 
@@ -48,10 +50,14 @@ def merge_by_key(
     base = spark.read.parquet(path).select(*cols)
     upd_keys = upd.select(*keys)
     replaced = null_safe_join(base, upd_keys, keys, "left_semi")
-    touched = upd.select(partition_column).unionByName(replaced.select(partition_column)).distinct()
-    affected = null_safe_join(base, touched, [partition_column], "left_semi")
+    # The partitions to rewrite: those of the updates and of the rows they replace (a key may
+    # change partition). Only their folders are read again for the rewrite.
+    touched = touched_partitions(
+        upd.select(partition_column).unionByName(replaced.select(partition_column)), partition_column
+    )
+    affected = base.where(in_partitions(partition_column, [v for v, _ in touched]))
     merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd.select(*cols))
-    replace_partitions(spark, merged, path, partition_column, touched)
+    replace_partitions(spark, merged, path, partition_column, [t for _, t in touched])
     return spark.read.parquet(path)
 
 
@@ -90,14 +96,14 @@ def refresh_monthly_orders(
     if not path_exists(spark, marker):
         m = Marketplace.of(spark, purchases=new_orders, customers=customers)
         batch = reports.monthly_orders_by_state(m).select("state", "period", F.col("count").alias("added"))
-        current = spark.read.parquet(report_path)
-        old = null_safe_join(current, batch.select("period").distinct(), ["period"], "left_semi")
+        touched = touched_partitions(batch, "period")
+        old = spark.read.parquet(report_path).where(in_partitions("period", [v for v, _ in touched]))
         merged = null_safe_join(old, batch, ["state", "period"], "full").select(
             "state",
             (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("count"),
             "period",
         )
-        replace_partitions(spark, merged, report_path, "period", batch.select("period"))
+        replace_partitions(spark, merged, report_path, "period", [t for _, t in touched])
         write_text_file(spark, marker, batch_id)
     return spark.read.parquet(report_path).select("state", "period", "count")
 

@@ -111,29 +111,43 @@ def _partition_folders(spark: SparkSession, root: str, column: str) -> dict[str,
     return found
 
 
+def touched_partitions(df: DataFrame, partition_column: str) -> list[tuple[object, str | None]]:
+    """The distinct values of ``partition_column`` in ``df`` as ``(value, text)`` pairs (text None for NULL).
+
+    Meant for the partition values a merge touches: at most one row per
+    partition of the table reaches the driver.
+    """
+    col = F.col(partition_column)
+    return [(r[0], r[1]) for r in df.select(col, col.cast("string")).distinct().collect()]
+
+
+def in_partitions(partition_column: str, values) -> F.Column:
+    """A filter on the given partition values (NULL included when given), which prunes the partition folders read."""
+    col = F.col(partition_column)
+    named = [v for v in values if v is not None]
+    cond = col.isin(named) if named else F.lit(False)
+    return cond | col.isNull() if any(v is None for v in values) else cond
+
+
 def replace_partitions(
-    spark: SparkSession, rows: DataFrame, target: str, partition_column: str, touched: DataFrame,
+    spark: SparkSession, rows: DataFrame, target: str, partition_column: str, touched,
 ) -> str:
-    """Make ``rows`` the whole content of the partitions named in ``touched`` of the Parquet table ``target``.
-
-    ``touched`` holds the partition values to replace (a column named
-    ``partition_column``); a touched partition without rows ends up absent.
-    The new partitions are written to a staging folder first, so the table
-    is only read while it is still whole; then each old partition folder is
-    moved aside under ``_previous`` and its new folder renamed into place.
-    Nothing is deleted. Only the touched values (at most one per partition)
-    reach the driver. Returns the run id of the staging and ``_previous``
-    names.
+    """Make ``rows`` the whole content of the ``touched`` partitions of the Parquet table ``target``.
+
+    ``touched`` lists the partition values to replace as text, as
+    ``touched_partitions`` returns it (None for the NULL partition); a
+    touched partition without rows ends up absent. The new partitions are
+    written to a staging folder first, so the table is only read while it
+    is still whole; then each old partition folder is moved aside under
+    ``_previous`` and its new folder renamed into place. Nothing is
+    deleted. Returns the run id of the staging and ``_previous`` names.
     """
     run = uuid.uuid4().hex[:12]
     parent, name = target.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{run}"
     previous = f"{parent}/_previous/{name}-{run}"
     rows.write.mode("errorifexists").partitionBy(partition_column).parquet(staging)
-    values = {
-        NULL_PARTITION if r[0] is None else r[0]
-        for r in touched.select(F.col(partition_column).cast("string")).distinct().collect()
-    }
+    values = {NULL_PARTITION if t is None else t for t in touched}
     old = _partition_folders(spark, target, partition_column)
     new = _partition_folders(spark, staging, partition_column)
     fs, _ = _fs(spark, target)

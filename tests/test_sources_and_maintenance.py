@@ -71,8 +71,7 @@ def test_replace_partitions_moves_old_partitions_aside(spark, scratch_dir):
     start = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c/d"), (6, "e")]
     maintenance.write_partitioned(spark.createDataFrame(start, schema), target, "p")
     new_rows = spark.createDataFrame([(10, "a"), (11, None), (12, "c/d"), (13, "f")], schema)
-    touched = spark.createDataFrame([("a",), (None,), ("c/d",), ("e",), ("f",)], "p string")
-    replace_partitions(spark, new_rows, target, "p", touched)
+    replace_partitions(spark, new_rows, target, "p", ["a", None, "c/d", "e", "f"])
     got = sorted((r.k, r.p) for r in spark.read.parquet(target).collect())
     # "b" was not touched; "e" was touched without new rows, so it is gone.
     assert got == [(3, "b"), (10, "a"), (11, None), (12, "c/d"), (13, "f")]
