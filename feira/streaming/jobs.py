@@ -52,7 +52,13 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, sink=
 
 def _merge_sink(table_path: str, keys: list[str], partition_column: str):
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(batch.sparkSession, table_path, batch, keys, partition_column)
+        # The merge reads the batch twice (touched partitions, then the rewrite); keep it
+        # for the duration of this batch only.
+        batch.persist()
+        try:
+            merge_by_key(batch.sparkSession, table_path, batch, keys, partition_column)
+        finally:
+            batch.unpersist()
     return sink
 
 
