@@ -127,6 +127,10 @@ def orders_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.orders_by_weekday_hour(_m(spark, tables_dir))
 
 
+def seller_churn_by_month(spark: SparkSession, tables_dir: str, quiet_months: int = 3) -> DataFrame:
+    return sales.seller_churn_by_month(_m(spark, tables_dir), quiet_months)
+
+
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.customer_lifetime_value(_m(spark, tables_dir))
 
@@ -218,6 +222,10 @@ def freight_by_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame
     return fulfilment.freight_by_customer_state(_m(spark, tables_dir))
 
 
+def category_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fulfilment.category_delivery_delay(_m(spark, tables_dir))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
 

@@ -302,3 +302,36 @@ SELECT c.state, CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS year,
 FROM order_products op JOIN purchases p ON p.id = op.order_id JOIN customers c ON c.id = p.customer_id
 GROUP BY 1, 2
 """
+
+
+def category_delivery_delay(m: Marketplace) -> DataFrame:
+    """Delivered orders, mean days late and late share per product category and purchase month.
+
+    An order counts once for each distinct category among its lines, so
+    bulky or fragile categories can be told apart from slow routes.
+    """
+    delivered = _delivered(m).select(
+        F.col("id").alias("order_id"), month_start("purchase_timestamp").alias("month"),
+        days_between("estimated_delivery_date", "delivered_customer_date").alias("delay"),
+        (F.col("delivered_customer_date") > F.col("estimated_delivery_date")).alias("late"),
+    )
+    order_categories = (
+        m.order_products.select("order_id", "product_id").join(product_categories(m), "product_id")
+        .select("order_id", "category_name").distinct()
+    )
+    return order_categories.join(delivered, "order_id").groupBy("category_name", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("delay").alias("mean_delay_days"),
+        (F.count(F.when(F.col("late"), True)) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+CATEGORY_DELIVERY_DELAY_SQL = """
+WITH oc AS (SELECT DISTINCT op.order_id, pr.category_name FROM order_products op JOIN products pr ON pr.id = op.product_id)
+SELECT oc.category_name, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS month, COUNT(*) AS orders,
+       AVG(epoch_us(p.delivered_customer_date - p.estimated_delivery_date) / 86400e6) AS mean_delay_days,
+       CAST(COUNT(*) FILTER (WHERE p.delivered_customer_date > p.estimated_delivery_date) AS DOUBLE) / COUNT(*) AS late_share
+FROM oc JOIN purchases p ON p.id = oc.order_id
+WHERE p.status = 'delivered' AND p.delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -194,6 +194,44 @@ FROM purchases GROUP BY 1, 2
 """
 
 
+def seller_churn_by_month(m: Marketplace, quiet_months: int = 3) -> DataFrame:
+    """Sellers active in a purchase month who then sell nothing for the next ``quiet_months`` months.
+
+    Only months whose quiet span ends by the last month with sales are
+    reported, since later ones cannot be judged yet. The next-active-month
+    window runs over one row per seller and month.
+    """
+    seller_months = (
+        _lines(m, "order_id", "seller_id").where(F.col("seller_id").isNotNull())
+        .join(orders(m, period="month"), "order_id").where(F.col("period").isNotNull())
+        .select("seller_id", F.col("period").alias("month")).distinct()
+    )
+    last_month = seller_months.agg(F.max("month")).scalar()
+    following = F.lead("month").over(Window.partitionBy("seller_id").orderBy("month"))
+    quiet_until = F.add_months(F.col("month"), quiet_months)
+    tagged = seller_months.withColumn("next_month", following).where(quiet_until <= last_month)
+    churned = F.col("next_month").isNull() | (F.col("next_month") > quiet_until)
+    return tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_sellers"),
+        F.count(F.when(churned, True)).alias("churned_sellers"),
+    ).withColumn("churn_share", F.col("churned_sellers") / F.col("active_sellers"))
+
+
+SELLER_CHURN_BY_MONTH_SQL = """
+WITH sm AS (
+  SELECT DISTINCT op.seller_id, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS month
+  FROM order_products op JOIN purchases p ON p.id = op.order_id
+  WHERE op.seller_id IS NOT NULL AND p.purchase_timestamp IS NOT NULL),
+n AS (SELECT seller_id, month, LEAD(month) OVER (PARTITION BY seller_id ORDER BY month) AS next_month FROM sm),
+hi AS (SELECT MAX(month) AS last_month FROM sm)
+SELECT month, COUNT(*) AS active_sellers,
+       COUNT(*) FILTER (WHERE next_month IS NULL OR next_month > month + INTERVAL 3 MONTH) AS churned_sellers,
+       CAST(COUNT(*) FILTER (WHERE next_month IS NULL OR next_month > month + INTERVAL 3 MONTH) AS DOUBLE) / COUNT(*) AS churn_share
+FROM n, hi WHERE month + INTERVAL 3 MONTH <= last_month
+GROUP BY 1
+"""
+
+
 def customer_lifetime_value(m: Marketplace) -> DataFrame:
     """Per person (customers.unique_id): orders, first and last purchase, and spend on item lines."""
     person_orders = m.purchases.select(

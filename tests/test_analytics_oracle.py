@@ -50,6 +50,8 @@ CASES = [
     ("orders_by_weekday_hour", jobs.orders_by_weekday_hour, sales.ORDERS_BY_WEEKDAY_HOUR_SQL),
     ("order_status_by_month", jobs.order_status_by_month, fulfilment.ORDER_STATUS_BY_MONTH_SQL),
     ("freight_by_customer_state", jobs.freight_by_customer_state, fulfilment.FREIGHT_BY_CUSTOMER_STATE_SQL),
+    ("seller_churn_by_month", jobs.seller_churn_by_month, sales.SELLER_CHURN_BY_MONTH_SQL),
+    ("category_delivery_delay", jobs.category_delivery_delay, fulfilment.CATEGORY_DELIVERY_DELAY_SQL),
 ]
 
 
