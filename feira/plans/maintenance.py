@@ -19,7 +19,8 @@ from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
 from feira.sources.sinks import (
-    in_partitions, path_exists, replace_folder_atomically, replace_partitions, touched_partitions, write_text_file,
+    in_partitions, partitions_with_marker, path_exists, replace_folder_atomically, replace_partitions,
+    touched_partitions, write_text_file,
 )
 
 # ----------------------------------------------------------------------------- merges
@@ -90,20 +91,26 @@ def refresh_monthly_orders(
 
     Only the months present in the batch are rewritten: their stored counts
     plus the batch counts. A batch id already applied is skipped, so
-    repeating a batch changes nothing.
+    repeating a batch changes nothing. Each rewritten month folder carries
+    the batch id as a hidden file, so a run that stopped between months is
+    finished by a rerun without counting any month twice (rerun a stopped
+    batch before the next batch rewrites its months).
     """
     marker = f"{report_path}/_batches/{batch_id}"
     if not path_exists(spark, marker):
         m = Marketplace.of(spark, purchases=new_orders, customers=customers)
-        batch = reports.monthly_orders_by_state(m).select("state", "period", F.col("count").alias("added"))
-        touched = touched_partitions(batch, "period")
+        counted = reports.monthly_orders_by_state(m).select("state", "period", F.col("count").alias("added"))
+        month_marker = f"_batch-{batch_id}"
+        applied = partitions_with_marker(spark, report_path, "period", month_marker)
+        touched = [(v, t) for v, t in touched_partitions(counted, "period") if t not in applied]
+        batch = counted.where(in_partitions("period", [v for v, _ in touched]))
         old = spark.read.parquet(report_path).where(in_partitions("period", [v for v, _ in touched]))
         merged = null_safe_join(old, batch, ["state", "period"], "full").select(
             "state",
             (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("count"),
             "period",
         )
-        replace_partitions(spark, merged, report_path, "period", [t for _, t in touched])
+        replace_partitions(spark, merged, report_path, "period", [t for _, t in touched], marker=month_marker)
         write_text_file(spark, marker, batch_id)
     return spark.read.parquet(report_path).select("state", "period", "count")
 

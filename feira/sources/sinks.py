@@ -129,8 +129,19 @@ def in_partitions(partition_column: str, values) -> F.Column:
     return cond | col.isNull() if any(v is None for v in values) else cond
 
 
+def partitions_with_marker(spark: SparkSession, target: str, partition_column: str, marker: str) -> set[str | None]:
+    """Texts of the partitions of ``target`` (None for NULL) whose folder holds the file ``marker``."""
+    fs, _ = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = set()
+    for value, folder in _partition_folders(spark, target, partition_column).items():
+        if fs.exists(path(f"{target}/{folder}/{marker}")):
+            found.add(None if value == NULL_PARTITION else value)
+    return found
+
+
 def replace_partitions(
-    spark: SparkSession, rows: DataFrame, target: str, partition_column: str, touched,
+    spark: SparkSession, rows: DataFrame, target: str, partition_column: str, touched, marker: str | None = None,
 ) -> str:
     """Make ``rows`` the whole content of the ``touched`` partitions of the Parquet table ``target``.
 
@@ -140,7 +151,10 @@ def replace_partitions(
     written to a staging folder first, so the table is only read while it
     is still whole; then each old partition folder is moved aside under
     ``_previous`` and its new folder renamed into place. Nothing is
-    deleted. Returns the run id of the staging and ``_previous`` names.
+    deleted. With ``marker``, each new partition folder gets that (hidden)
+    file before it is renamed in, so a rerun can tell which partitions
+    already hold this change. Returns the run id of the staging and
+    ``_previous`` names.
     """
     run = uuid.uuid4().hex[:12]
     parent, name = target.rstrip("/").rsplit("/", 1)
@@ -150,6 +164,9 @@ def replace_partitions(
     values = {NULL_PARTITION if t is None else t for t in touched}
     old = _partition_folders(spark, target, partition_column)
     new = _partition_folders(spark, staging, partition_column)
+    if marker:
+        for folder in new.values():
+            write_text_file(spark, f"{staging}/{folder}/{marker}", marker)
     fs, _ = _fs(spark, target)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for value in sorted(values | set(new)):

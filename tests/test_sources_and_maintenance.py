@@ -121,6 +121,24 @@ def test_refresh_monthly_orders_matches_full_recompute(spark, scratch_dir):
     assert first == again == full
 
 
+def test_refresh_finishes_a_batch_that_stopped_between_months(spark, scratch_dir):
+    customers = frame(spark, "customers", [dict(id=i, unique_id=str(i), zip_prefix="0", city="c",
+                                                state="SP" if i % 2 else "RJ") for i in range(1, 6)])
+    orders = frame(spark, "purchases", [
+        dict(id=i, customer_id=1 + i % 5, status="delivered", purchase_timestamp=dt.datetime(2017, 1 + i % 4, 2),
+             estimated_delivery_date=dt.datetime(2017, 8, 1)) for i in range(40)])
+    old, new = orders.where(F.col("id") < 30), orders.where(F.col("id") >= 30)
+    path = os.path.join(scratch_dir, "report")
+    maintenance.write_monthly_orders_report(
+        reports.monthly_orders_by_state(Marketplace.of(spark, purchases=old, customers=customers)), path)
+    full = reports.monthly_orders_by_state(Marketplace.of(spark, purchases=orders, customers=customers))
+    # What a run of batch b1 leaves when it stops after swapping in January only.
+    january = full.where(F.col("period") == dt.date(2017, 1, 1)).select("state", "count", "period")
+    replace_partitions(spark, january, path, "period", ["2017-01-01"], marker="_batch-b1")
+    finished = _bag(maintenance.refresh_monthly_orders(spark, path, new, customers, "b1"))
+    assert finished == _bag(full)
+
+
 def test_quarantine_is_a_partition_of_the_input(spark):
     from feira.plans.quality import split_order_lines
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
