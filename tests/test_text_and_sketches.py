@@ -8,7 +8,6 @@ import unicodedata
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from feira import jobs
 from feira.functions.text import fold_accents, normalise_text, split_words
