@@ -24,7 +24,8 @@ def test_date_filter_reaches_parquet(spark, sf001, job):
 
 @pytest.mark.parametrize("job", [jobs.largest_item_volumes, jobs.top_customers_by_order_value,
                                  jobs.seller_score_extremes, jobs.best_seller_by_state, jobs.top_products_by_category,
-                                 jobs.review_word_counts, jobs.seller_monthly_revenue_rank])
+                                 jobs.review_word_counts, jobs.seller_monthly_revenue_rank,
+                                 jobs.seller_score_extremes_monthly])
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
