@@ -80,6 +80,22 @@ def test_replace_partitions_moves_old_partitions_aside(spark, scratch_dir):
     assert len(aside) == 4 and all(name.startswith("p=") for name in aside)
 
 
+def test_touched_partition_filter_prunes_folders(spark, scratch_dir):
+    import contextlib
+    import io
+    from feira.sources.sinks import in_partitions
+    path = os.path.join(scratch_dir, "months")
+    rows = spark.createDataFrame([(1, dt.date(2017, m, 1)) for m in range(1, 7)], "n long, period date")
+    maintenance.write_partitioned(rows, path, "period")
+    chosen = spark.read.parquet(path).where(in_partitions("period", [dt.date(2017, 2, 1), None]))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        chosen.explain(mode="formatted")
+    text = buf.getvalue()
+    assert "PartitionFilters: [" in text and "PartitionFilters: []" not in text
+    assert [r.period for r in chosen.collect()] == [dt.date(2017, 2, 1)]
+
+
 def test_merge_moves_a_key_to_its_new_partition(spark, scratch_dir):
     path = os.path.join(scratch_dir, "keyed")
     base = spark.createDataFrame([(1, "x", 1), (2, "y", 2)], "id long, v string, part int")
