@@ -15,47 +15,82 @@ order with n products costs n rows, not n^2 pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.session import ensure_checkpoint_dir
+from feira.session import ensure_checkpoint_dir, remove_own_folder, run_folder
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iter: int = 200) -> DataFrame:
-    """Connected components of a bipartite graph; returns ``left, component`` with the smallest left id.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph; returns ``node, component`` with the smallest node id.
 
-    Labels alternate sides by min-propagation, with a pointer-jumping step
-    on the left side (a label's own label), until no label changes.
+    Every node starts with its own id as label. In each round a node takes
+    the smallest label among its neighbours, hands it on to the node its
+    own label points at, and then jumps to its label's label, so labels
+    travel exponentially far and a long chain needs few rounds. The loop
+    ends when a round changes nothing, which means that both ends of every
+    edge carry the same label. An edge from a node to itself keeps a node
+    without other links. Each round is written to the shared folder, so a
+    lost executor repeats one round at most.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_iter):
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        new = edges.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("label"))
-        hop = new.select(F.col(left).alias("_via"), F.col("label").alias("_hop"))
-        new = new.join(hop, new["label"] == hop["_via"], "left").select(
-            left, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    run = run_folder(spark, "connected_components")
+    both = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
+    both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().write.parquet(f"{run}/links")
+    links = spark.read.parquet(f"{run}/links")
+    links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct().write.parquet(f"{run}/round-0")
+    labels, done = spark.read.parquet(f"{run}/round-0"), 0
+    while True:
+        near = (
+            links.where("a <> b").join(labels.select(F.col("node").alias("b"), "label"), "b")
+            .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        )
+        handed_on = near.join(labels, "node").select(F.col("label").alias("node"), F.col("near").alias("label"))
+        unknown = F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        hooked = (
+            labels.select("node", "label", F.col("label").alias("old"))
+            .unionByName(near.select("node", F.col("near").alias("label"), unknown))
+            .unionByName(handed_on.select("node", "label", unknown))
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
+        jump = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        done += 1
+        hooked.join(jump, "label").select("node", F.least("label", "next").alias("label"), "old").write.parquet(
+            f"{run}/round-{done}")
+        written = spark.read.parquet(f"{run}/round-{done}")
+        remove_own_folder(spark, f"{run}/round-{done - 1}")
+        labels = written.select("node", "label")
+        if not written.where("label <> old").limit(1).count():
+            return labels.withColumnRenamed("label", "component")
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a bipartite graph; returns ``left, component`` with the smallest left id.
+
+    All left nodes of one right node belong together, so each is linked to
+    the smallest of them: as many links as edges, and the right side drops
+    out of the graph.
+    """
+    edges = edges.select(left, right).distinct()
+    first = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    return connected_components(edges.join(first, right), left, "_first").withColumnRenamed("node", left)
 
 
 def copurchase_pagerank(
-    incidence: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
+    incidence: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-10,
 ) -> DataFrame:
     """PageRank of ``node`` over the weighted graph "shares a ``group``" (weight = shared groups).
 
     ``incidence`` has one row per (group, node); repeats are ignored. A node
     without edges spreads its rank evenly over all nodes. Iterates until no
-    rank moves by more than ``tol``. Returns ``node, rank``.
+    rank moves by more than ``tol``; since every round shrinks the error by
+    ``damping``, that bounds the rounds, and a run that needs more raises.
+    Returns ``node, rank``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
     inc = incidence.select(group, node).distinct()
@@ -68,11 +103,12 @@ def copurchase_pagerank(
     multi = inc.where(F.col("_d") > 1).select(group, node).checkpoint()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    # The sum of all moves is at most 2 * damping^round, so this many rounds always suffice.
+    rounds = 10 + math.ceil(math.log(max(tol, 1e-15) / 2) / math.log(damping)) if damping else 10
+    for _ in range(rounds):
         x = ranks.select(node, F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(0.0).alias("_x"))
-        mx = multi.join(x, node)
-        sums = mx.groupBy(group).agg(F.sum("_x").alias("_s"))
-        flow = mx.join(sums, group).groupBy(node).agg(F.sum(F.col("_s") - F.col("_x")).alias("_flow"))
+        mx = multi.join(x, node).withColumn("_s", F.sum("_x").over(Window.partitionBy(group)))
+        flow = mx.groupBy(node).agg(F.sum(F.col("_s") - F.col("_x")).alias("_flow"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(flow, node, "left").select(
             node, "_w", "_c", F.col("rank").alias("_old"),
@@ -83,6 +119,6 @@ def copurchase_pagerank(
             F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
         ranks, dangling = new.drop("_old"), stats["dangling"]
-        if stats["moved"] <= tol:
-            break
-    return ranks.select(node, "rank")
+        if stats["moved"] is None or stats["moved"] <= tol:
+            return ranks.select(node, "rank")
+    raise RuntimeError(f"ranks still move by {stats['moved']} after {rounds} rounds; tol {tol} is below their precision")

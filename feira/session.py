@@ -38,27 +38,18 @@ def build_session(app_name: str = "feira", master: str | None = None, conf: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir`` setting (or the directory
-    already given to ``SparkContext.setCheckpointDir``). Jobs that cut
-    lineage or keep state need it. On a cluster there is no fallback,
-    because a machine-local folder does not survive the loss of an
-    executor. A ``local[...]`` session runs its executors in the driver's
-    own process, so there, and only there, an unset folder is replaced by
-    a fresh one made for this session.
+    It is the cluster's ``spark.checkpoint.dir`` setting, or the directory
+    already given to ``SparkContext.setCheckpointDir``. Where neither is
+    set it is a folder of the session's warehouse, which every executor
+    reaches as well; it is never a machine-local temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    root = (
+        sc.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    )
     return root.rstrip("/")
 
 
@@ -75,3 +66,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote in this run under its own ``run_folder``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
