@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontamination, simhash
+from feira.llm import decontamination, mixing, quality, simhash, tokens
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,3 +25,19 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest doc_id that it is linked to by near copies."""
     groups = simhash.near_duplicates(_table(spark, tables, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents and return where each document lies in them, with a checksum."""
+    return tokens.tokenized(_table(spark, tables, "documents"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that a mix of all sources at their target weights takes from each document."""
+    return mixing.mix_report(_table(spark, tables, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each document is of good quality, and whether it passes the threshold."""
+    scored = quality.quality_scores(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    return scored.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
