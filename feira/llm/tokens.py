@@ -39,7 +39,10 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes whole texts exactly as the tokenizer does, and remembers the ids of words."""
+    """Encodes whole texts exactly as the tokenizer does, and remembers the ids of words.
+
+    Words move to ``older`` when there are too many, and come back when they are seen again.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,27 +50,43 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with the space before it; letters, full stops and line breaks never share a token."""
+        got = self.known.get(word) or self.older.get(word)
+        if got is None:
+            letters = word[1:] if word[:1] == " " else word
+            if letters.isalpha() and letters.isascii():
+                coded = "\u0120" + letters if letters != word else word  # the vocabulary's sign for a space
+                got = np.array([t.id for t in self.tokenizer.model.tokenize(coded)], "<u4").tobytes()
+            elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                got = self._word(word[:-1]) + self._word(word[-1])
+            elif word[:1] == "\n" and word[1:2].isalpha():
+                got = self._word("\n") + self._word(word[1:])
+            else:
+                got = self._ids(word)
+        self.known[word] = got
+        return got
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if ODD_SPACE.search(text) or any(s in text for s in self.special):
+        if "\0" in text or ODD_SPACE.search(text) or any(s in text for s in self.special):
             return self._ids(text)
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in text else [text]
+        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+                self.older, self.known = self.known, {}
+            known = self.known
+            return b"".join([known[w] if w in known else self._word(w) for w in words])
 
 
 _encoders: dict[int, Encoder] = {}
