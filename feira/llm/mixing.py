@@ -95,7 +95,7 @@ def permuted(index: np.ndarray, n: int, key: tuple[int, ...]) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def with_offsets(docs: DataFrame, group_rows: int = 50_000) -> DataFrame:
+def with_offsets(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
     """Adds ``start``, the words of its source before a row, to rows with ``source_no, doc_id, size``.
 
     The order within a source is pseudorandom but fixed. Rows are counted in groups of about ``group_rows``, so a
@@ -151,7 +151,7 @@ def draw_mix(
     filled = spark.range(shards).mapInArrow(fill_slots, "source_no int, pass int, block long")
     placed = with_offsets(sized.where("size > 0").select("source_no", "doc_id", "row", "size"))
     block = F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")))
-    pieces = placed.select("source_no", "row", "start", "size", block.alias("block")).join(filled, ["source_no", "block"]).select(
+    pieces = placed.select("source_no", "row", "start", "size", block.alias("block")).join(filled.hint("merge"), ["source_no", "block"]).select(
         "row", "pass", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("start")).alias("last"))
     return sized.select("row", "doc_id", "size", "source_size", "target"), pieces
