@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontamination, mixing, quality, simhash, tokens
+from feira.llm import decontamination, mixing, neighbours, private_data, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -41,3 +41,21 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Probability that each document is of good quality, and whether it passes the threshold."""
     scored = quality.quality_scores(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
     return scored.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives and return what the archives hold of each."""
+    return warc.archived(_table(spark, tables, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    return neighbours.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the certain spans, and all accepted spans."""
+    found = private_data.private_spans(_table(spark, tables, "documents"))
+    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    digest = F.sha2(private_data.listed(F.col("certain")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"))
