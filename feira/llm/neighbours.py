@@ -86,7 +86,7 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, is_query: F.Column, k: int = 5, factor: float = 1.0, shard_rows: int = 50_000,
+    vectors: DataFrame, is_query: F.Column, k: int = 5, factor: float = 1.0, shard_rows: int = 10_000,
 ) -> DataFrame:
     """The ``k`` nearest other vectors of every row of ``vectors`` (vec_id, embedding) for which ``is_query`` holds.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontamination, mixing, neighbours, private_data, quality, simhash, tokens, warc
+from feira.llm import decontamination, language_model, mixing, neighbours, private_data, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
     digest = F.sha2(private_data.listed(F.col("certain")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is under word counts and under an attention model, both learnt from the others."""
+    return language_model.text_scores(_table(spark, tables, "documents"))

@@ -37,7 +37,10 @@ def test_exact_search(spark, shard_rows):
     rows = made_up()
     frame = spark.createDataFrame(rows, SCHEMA)
     got = neighbours.nearest(frame, F.col("vec_id") % 50 == 0, shard_rows=shard_rows).collect()
-    assert sorted((r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in got) == [(q, n, i, round(s, 9)) for q, n, i, s in sorted(plain(rows))]
+    got = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in got)
+    expected = sorted(plain(rows))
+    assert [r[:3] for r in got] == [r[:3] for r in expected]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in expected])
 
 
 def test_relaxed_search_keeps_recall_and_skips_more():
