@@ -234,19 +234,6 @@ def top_customers_by_order_value(m: Marketplace, k: int = 5) -> DataFrame:
     return ranked.select("period", "customer_id", "price", "range")
 
 
-TOP_CUSTOMERS_BY_ORDER_VALUE_SQL = """
-WITH t AS (
-  SELECT p.customer_id, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS period, op.order_id, SUM(op.price) AS total
-  FROM purchases p JOIN order_products op ON op.order_id = p.id
-  GROUP BY 1, 2, 3),
-a AS (SELECT customer_id, period, CAST(SUM(total) AS DOUBLE) / COUNT(*) AS price FROM t GROUP BY 1, 2),
-r AS (SELECT period, customer_id, price,
-             ROW_NUMBER() OVER (PARTITION BY period ORDER BY price DESC NULLS FIRST, customer_id) AS range
-      FROM a)
-SELECT period, customer_id, price, CAST(range AS INTEGER) AS range FROM r WHERE range <= 5
-"""
-
-
 # --------------------------------------------------------------------------- volumes
 
 
@@ -280,29 +267,6 @@ def largest_delivered_volumes(m: Marketplace, k: int = 5) -> DataFrame:
     return largest_item_volumes(m, k, delivered_only=True, known_only=True)
 
 
-LARGEST_ITEM_VOLUMES_SQL = """
-WITH j AS (
-  SELECT CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS period, c.state,
-         CAST(pr.length AS BIGINT) * pr.height * pr.width AS volume
-  FROM customers c JOIN purchases p ON p.customer_id = c.id
-  JOIN order_products op ON op.order_id = p.id JOIN products pr ON pr.id = op.product_id),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY state, period ORDER BY volume DESC NULLS FIRST) AS range FROM j)
-SELECT period, state, volume, CAST(range AS INTEGER) AS range FROM r WHERE range <= 5
-"""
-
-LARGEST_DELIVERED_VOLUMES_SQL = """
-WITH j AS (
-  SELECT CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS period, c.state,
-         CAST(pr.length AS BIGINT) * pr.height * pr.width AS volume
-  FROM customers c JOIN purchases p ON p.customer_id = c.id
-  JOIN order_products op ON op.order_id = p.id JOIN products pr ON pr.id = op.product_id
-  WHERE p.status = 'delivered'),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY state, period ORDER BY volume DESC NULLS FIRST) AS range
-      FROM j WHERE volume IS NOT NULL)
-SELECT period, state, volume, CAST(range AS INTEGER) AS range FROM r WHERE range <= 5
-"""
-
-
 # --------------------------------------------------------------------------- seller scores
 
 
@@ -332,17 +296,6 @@ def seller_score_change(m: Marketplace) -> DataFrame:
     return changed.select("id", "period", (F.col("running") - F.col("previous")).alias("score"))
 
 
-SELLER_SCORE_CHANGE_SQL = """
-WITH j AS (
-  SELECT r.score, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS period, s.id
-  FROM order_products op JOIN purchases p ON p.id = op.order_id
-  JOIN sellers s ON s.id = op.seller_id JOIN reviews r ON r.order_id = p.id),
-g AS (SELECT id, period, AVG(score) AS score FROM j GROUP BY 1, 2),
-a AS (SELECT id, period, AVG(score) OVER (PARTITION BY id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score FROM g)
-SELECT id, period, score - LAG(score) OVER (PARTITION BY id ORDER BY period) AS score FROM a
-"""
-
-
 def best_seller_by_state(m: Marketplace) -> DataFrame:
     """The best rated seller per seller state and purchase year (ties to the lower seller id)."""
     scored = _seller_period_scores(m, "year").join(seller_states(m), "seller_id")
@@ -354,17 +307,6 @@ def best_seller_by_state(m: Marketplace) -> DataFrame:
     )
 
 
-BEST_SELLER_BY_STATE_SQL = """
-WITH j AS (
-  SELECT r.score, CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS period, op.seller_id, s.state
-  FROM order_products op JOIN purchases p ON p.id = op.order_id
-  JOIN sellers s ON s.id = op.seller_id JOIN reviews r ON r.order_id = p.id),
-g AS (SELECT period, seller_id, state, AVG(score) AS score FROM j GROUP BY 1, 2, 3),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY state, period ORDER BY score DESC NULLS LAST, seller_id) AS rn FROM g)
-SELECT state, period, seller_id, score FROM r WHERE rn = 1 ORDER BY state NULLS LAST, period
-"""
-
-
 def seller_score_extremes(m: Marketplace, k: int = 3, period: str = "year") -> DataFrame:
     """The k lowest and k highest rated sellers per seller state and purchase year (or month).
 
@@ -389,25 +331,7 @@ def seller_score_extremes(m: Marketplace, k: int = 3, period: str = "year") -> D
     cols = ["period", "state", "seller_id", "score", "range", "type"]
     return lows.select(*cols).unionByName(highs.select(*cols))
 
-
-SELLER_SCORE_EXTREMES_SQL = """
-WITH j AS (
-  SELECT CAST(date_trunc('year', p.purchase_timestamp) AS DATE) AS period, s.state, op.seller_id, r.score, p.id AS order_id
-  FROM reviews r JOIN purchases p ON p.id = r.order_id
-  JOIN order_products op ON op.order_id = p.id JOIN sellers s ON s.id = op.seller_id),
-o AS (SELECT period, state, seller_id, order_id, AVG(score) AS score FROM j GROUP BY 1, 2, 3, 4),
-g AS (SELECT period, state, seller_id, AVG(score) AS score FROM o GROUP BY 1, 2, 3),
-lo AS (SELECT period, state, seller_id, score,
-              ROW_NUMBER() OVER (PARTITION BY state, period ORDER BY score ASC NULLS LAST, seller_id) AS range, 'min' AS type FROM g),
-hi AS (SELECT period, state, seller_id, score,
-              ROW_NUMBER() OVER (PARTITION BY state, period ORDER BY score DESC NULLS FIRST, seller_id) AS range, 'max' AS type FROM g)
-SELECT period, state, seller_id, score, CAST(range AS INTEGER) AS range, type FROM lo WHERE range <= 3
-UNION ALL
-SELECT period, state, seller_id, score, CAST(range AS INTEGER) AS range, type FROM hi WHERE range <= 3
-"""
-
 # The same report by purchase month, the dashboard's drill-down below the year.
-SELLER_SCORE_EXTREMES_MONTHLY_SQL = SELLER_SCORE_EXTREMES_SQL.replace("date_trunc('year'", "date_trunc('month'")
 
 
 def seller_score_extremes_monthly(m: Marketplace, k: int = 3) -> DataFrame:

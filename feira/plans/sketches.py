@@ -1,12 +1,9 @@
-"""Approximate and sampled answers: distinct counts, quantiles, heavy hitters, samples.
+"""Distinct counts, quantiles, heavy hitters and samples for ad hoc work.
 
-Distinct counts use mergeable HLL sketches (``hll_sketch_agg``, lgK 14, about
-0.8% standard error). At small cardinalities the sketch keeps the hashed
-values themselves, so counts up to a few hundred come out exact. Quantiles
-use ``percentile_approx`` with accuracy 10,000 (rank error at most 0.01% of
-the group). Heavy hitters are counted with partial aggregation in one scan,
-so their counts carry no error; the threshold is a scalar subquery over the
-same scan.
+Distinct counts are exact at every size: pairs of key and value are made distinct first and counted per
+key then, so a hot key is spread over tasks and no group is ever held whole. Quantiles use
+``percentile_approx`` with accuracy 10,000 (rank error at most 0.01% of the group). Heavy hitters are counted
+with partial aggregation in one scan, so their counts carry no error.
 """
 
 from __future__ import annotations
@@ -18,26 +15,19 @@ from feira.model import Marketplace
 from feira.operators.sampling import stratified_sample
 from feira.plans.common import customer_states, order_totals, orders
 
-HLL_LG_K = 14
-
-
-def _approx_distinct(col: str):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K))
-
-
 def approx_distinct_buyers_by_state_month(m: Marketplace) -> DataFrame:
-    """Approximate distinct buying persons per customer state and purchase month."""
+    """Distinct buying persons per customer state and purchase month."""
     joined = orders(m, period="month").join(
         m.customers.select(F.col("id").alias("customer_id"), "unique_id", "state"), "customer_id"
     )
-    return joined.groupBy("state", F.col("period").alias("month")).agg(
-        _approx_distinct("unique_id").cast("bigint").alias("buyers")
-    )
+    pairs = joined.select("state", F.col("period").alias("month"), "unique_id").distinct()
+    return pairs.groupBy("state", "month").agg(F.count("unique_id").alias("buyers"))
 
 
 def approx_distinct_products_per_seller(m: Marketplace) -> DataFrame:
-    """Approximate number of distinct products each seller sold."""
-    return m.order_products.groupBy("seller_id").agg(_approx_distinct("product_id").cast("bigint").alias("products"))
+    """Number of distinct products each seller sold."""
+    pairs = m.order_products.select("seller_id", "product_id").distinct()
+    return pairs.groupBy("seller_id").agg(F.count("product_id").alias("products"))
 
 
 def approx_heavy_sellers(m: Marketplace, share: float = 0.01) -> DataFrame:

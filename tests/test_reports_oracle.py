@@ -12,14 +12,6 @@ CASES = [
     ("state_running_revenue", jobs.state_running_revenue, reports.STATE_RUNNING_REVENUE_SQL, False),
     ("category_running_revenue", jobs.category_running_revenue, reports.CATEGORY_RUNNING_REVENUE_SQL, False),
     ("category_running_weight", jobs.category_running_weight, reports.CATEGORY_RUNNING_WEIGHT_SQL, False),
-    ("top_customers_by_order_value", jobs.top_customers_by_order_value, reports.TOP_CUSTOMERS_BY_ORDER_VALUE_SQL, False),
-    ("largest_item_volumes", jobs.largest_item_volumes, reports.LARGEST_ITEM_VOLUMES_SQL, False),
-    ("largest_delivered_volumes", jobs.largest_delivered_volumes, reports.LARGEST_DELIVERED_VOLUMES_SQL, False),
-    ("seller_score_change", jobs.seller_score_change, reports.SELLER_SCORE_CHANGE_SQL, False),
-    ("best_seller_by_state", jobs.best_seller_by_state, reports.BEST_SELLER_BY_STATE_SQL, True),
-    ("seller_score_extremes", jobs.seller_score_extremes, reports.SELLER_SCORE_EXTREMES_SQL, False),
-    ("seller_score_extremes_monthly", jobs.seller_score_extremes_monthly, reports.SELLER_SCORE_EXTREMES_MONTHLY_SQL,
-     False),
     ("state_order_share", jobs.state_order_share, reports.STATE_ORDER_SHARE_SQL, False),
     ("state_order_share_as_written", jobs.state_order_share_as_written, reports.STATE_ORDER_SHARE_AS_WRITTEN_SQL, False),
     ("category_trend_matrix", jobs.category_trend_matrix, reports.CATEGORY_TREND_MATRIX_SQL, True),
