@@ -19,7 +19,7 @@ from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
 from feira.sources.sinks import (
-    in_partitions, partitions_with_marker, path_exists, replace_folder_atomically, replace_partitions,
+    finish_swap, in_partitions, partitions_with_marker, path_exists, replace_folder_atomically, replace_partitions,
     touched_partitions, write_text_file,
 )
 
@@ -33,18 +33,24 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
 
 def merge_by_key(
     spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_column: str,
+    latest_by: str | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the partitioned table at ``path``: a row with an existing key replaces it.
 
     Keys compare NULL-safe (a NULL state is a key like any other). Only
     partitions holding an update or a replaced row are rewritten; a missing
-    table is created. Several updates with one key collapse to one
-    deterministic row. Running the same merge again leaves the table as it is.
+    table is created. Of several updates with one key the one with the largest
+    ``latest_by`` wins (a column that isn't stored); without it, different updates
+    with one key are refused. Running the same merge again leaves the table as it is.
     """
+    finish_swap(spark, path)
     keys = list(keys)
-    cols = updates.columns
+    cols = [c for c in updates.columns if c != latest_by]
     rest = [c for c in cols if c not in keys]
-    upd = updates.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row")).select(*keys, "_row.*")
+    order = [latest_by] if latest_by else []
+    upd = updates.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*").drop(*order)
+    if not latest_by and updates.distinct().groupBy(*keys).count().where("count > 1").limit(1).count():
+        raise ValueError(f"several updates with the same {', '.join(keys)}: name the column that orders them in latest_by")
     if not path_exists(spark, path):
         write_partitioned(upd.select(*cols), path, partition_column)
         return spark.read.parquet(path)
@@ -70,9 +76,14 @@ def orders_table_rows(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn(ORDERS_PARTITION, month_start("purchase_timestamp"))
 
 
-def merge_order_updates(spark: SparkSession, orders_path: str, updates: DataFrame) -> DataFrame:
-    """Merge status changes and new orders into the stored orders table; returns the orders columns."""
-    merged = merge_by_key(spark, orders_path, orders_table_rows(updates), ["id"], ORDERS_PARTITION)
+def merge_order_updates(
+    spark: SparkSession, orders_path: str, updates: DataFrame, latest_by: str | None = None,
+) -> DataFrame:
+    """Merge status changes and new orders into the stored orders table; returns the orders columns.
+
+    ``latest_by`` names a column of the updates that says which of several changes to an order is the latest.
+    """
+    merged = merge_by_key(spark, orders_path, orders_table_rows(updates), ["id"], ORDERS_PARTITION, latest_by)
     return merged.drop(ORDERS_PARTITION)
 
 
@@ -96,6 +107,7 @@ def refresh_monthly_orders(
     finished by a rerun without counting any month twice (rerun a stopped
     batch before the next batch rewrites its months).
     """
+    finish_swap(spark, report_path)
     marker = f"{report_path}/_batches/{batch_id}"
     if not path_exists(spark, marker):
         m = Marketplace.of(spark, purchases=new_orders, customers=customers)

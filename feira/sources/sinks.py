@@ -10,6 +10,7 @@ for single partitions of a partitioned table.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -167,14 +168,37 @@ def replace_partitions(
     if marker:
         for folder in new.values():
             write_text_file(spark, f"{staging}/{folder}/{marker}", marker)
-    fs, _ = _fs(spark, target)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for value in sorted(values | set(new)):
-        if value in old:
-            fs.mkdirs(path(previous))
-            if not fs.rename(path(f"{target}/{old[value]}"), path(f"{previous}/{old[value]}")):
-                raise OSError(f"could not move partition {old[value]} of {target} aside")
-        if value in new:
-            if not fs.rename(path(f"{staging}/{new[value]}"), path(f"{target}/{new[value]}")):
-                raise OSError(f"could not publish partition {new[value]} of {target}")
+    moves = [[old.get(value), new.get(value)] for value in sorted(values | set(new))]
+    # From here on the swap is on record, and whoever reads or merges next finishes it if this run stops.
+    write_text_file(spark, swap_record(target), json.dumps({"staging": staging, "previous": previous, "moves": moves}))
+    finish_swap(spark, target)
     return run
+
+
+def swap_record(target: str) -> str:
+    """The file that describes a swap of partitions of ``target`` until it is complete."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_swaps/{name}.json"
+
+
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Complete the swap of partitions that is on record for ``target``, from wherever it stopped; else do nothing.
+
+    Call it before reading a table that merges write to.
+    """
+    record = swap_record(target)
+    text = read_text_file(spark, record)
+    if text is None:
+        return
+    swap, (fs, jrecord) = json.loads(text), _fs(spark, record)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(path(swap["previous"]))
+    for old, new in swap["moves"]:
+        staged = new and fs.exists(path(f"{swap['staging']}/{new}"))
+        # A new folder still in staging, or none at all, means that a folder in the table is the old one.
+        if old and (staged or not new) and fs.exists(path(f"{target}/{old}")):
+            if not fs.rename(path(f"{target}/{old}"), path(f"{swap['previous']}/{old}")):
+                raise OSError(f"could not move partition {old} of {target} aside")
+        if staged and not fs.rename(path(f"{swap['staging']}/{new}"), path(f"{target}/{new}")):
+            raise OSError(f"could not publish partition {new} of {target}")
+    fs.delete(jrecord, False)

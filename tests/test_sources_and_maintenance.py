@@ -166,3 +166,37 @@ def test_quarantine_is_a_partition_of_the_input(spark):
     dup = quarantine.where(F.col("reason") == "duplicate")
     assert dup.where(F.col("dup_index").isNull()).count() == 0
     assert quarantine.where(F.col("reason") != "duplicate").where(F.col("dup_index").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("moved", [0, 1])
+def test_merge_finishes_a_swap_that_stopped(spark, scratch_dir, moved, monkeypatch):
+    """Stop a swap before its first rename or between its two, then merge again."""
+    from feira.sources import sinks
+
+    path = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([("SP", "may", 10), ("RJ", "may", 20), ("SP", "june", 1)], "state string, month string, n long")
+    maintenance.write_partitioned(rows, path, "month")
+    change = spark.createDataFrame([("SP", "may", 11)], "state string, month string, n long")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "finish_swap", lambda *_: None)
+        maintenance.merge_by_key(spark, path, change, ["state", "month"], "month")
+    if moved:
+        os.makedirs(f"{scratch_dir}/aside", exist_ok=True)
+        record = sinks.read_text_file(spark, sinks.swap_record(path))
+        import json
+        previous = json.loads(record)["previous"]
+        os.makedirs(previous, exist_ok=True)
+        os.rename(f"{path}/month=may", f"{previous}/month=may")
+    got = maintenance.merge_by_key(spark, path, change, ["state", "month"], "month")
+    assert sorted((r.state, r.month, r.n) for r in got.collect()) == [("RJ", "may", 20), ("SP", "june", 1), ("SP", "may", 11)]
+
+
+def test_latest_update_wins(spark, scratch_dir):
+    path = f"{scratch_dir}/orders"
+    schema = "id long, status string, month string, at int"
+    maintenance.write_partitioned(spark.createDataFrame([(1, "created", "may")], "id long, status string, month string"), path, "month")
+    both = spark.createDataFrame([(1, "shipped", "may", 1), (1, "delivered", "may", 2)], schema)
+    got = maintenance.merge_by_key(spark, path, both, ["id"], "month", latest_by="at")
+    assert [(r.id, r.status) for r in got.collect()] == [(1, "delivered")]
+    with pytest.raises(ValueError):
+        maintenance.merge_by_key(spark, path, both.drop("at"), ["id"], "month")
