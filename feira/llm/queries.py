@@ -53,10 +53,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return neighbours.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def _count_of(kind: str) -> F.Column:
+    return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in each document: counts and a digest of the certain spans, and all accepted spans."""
     found = private_data.private_spans(_table(spark, tables, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    counts = [_count_of(kind).alias(f"n_{kind}") for kind in private_data.KINDS]
     digest = F.sha2(private_data.listed(F.col("certain")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"))
 
