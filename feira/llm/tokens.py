@@ -14,16 +14,16 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.session import run_folder
 
-#: White space in which a cut before each space or line break could part what the tokenizer keeps together.
-ODD_SPACE = re.compile(r"[^\S \n]|[ \n][ \n]")
 REMEMBERED = 400_000
 
 
@@ -47,46 +47,95 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.signs = ByteLevel(add_prefix_space=False, use_regex=False)  # the vocabulary's signs for bytes
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+        self.marks = {mark: self._ids(mark) for mark in ("\n", ".", ",")}
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with the space before it; letters, full stops and line breaks never share a token."""
-        got = self.known.get(word) or self.older.get(word)
-        if got is None:
-            letters = word[1:] if word[:1] == " " else word
-            if letters.isalpha() and letters.isascii():
-                coded = "\u0120" + letters if letters != word else word  # the vocabulary's sign for a space
-                got = np.array([t.id for t in self.tokenizer.model.tokenize(coded)], "<u4").tobytes()
-            elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                got = self._word(word[:-1]) + self._word(word[-1])
-            elif word[:1] == "\n" and word[1:2].isalpha():
-                got = self._word("\n") + self._word(word[1:])
+        """Ids of any text; letters of Latin script alone need no splitting first."""
+        letters = text[1:] if text[:1] == " " else text
+        if letters.isalpha() and max(letters) < "\u0250":
+            coded = text.replace(" ", "\u0120") if letters.isascii() else self.signs.pre_tokenize_str(text)[0][0]
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(coded)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes | None:
+        """Ids of a piece with the space or line break before it; None if it can't be told without its neighbours.
+
+        Pieces begin with their line break, but without their space. Letters, full stops and line breaks never share a token.
+        """
+        if piece in self.known:
+            return self.known[piece]
+        if piece in self.older:
+            got = self.older[piece]
+        else:
+            word = piece[1:] if piece[:1] == "\n" else piece
+            if not word or word[0].isspace() or word[-1].isspace() or self.special.search(word):
+                got = None
+            elif word[-1] in ".," and word[-2:-1].isalpha():
+                got = self._piece(piece[:-1]) + self.marks[word[-1]]
             else:
-                got = self._ids(word)
-        self.known[word] = got
+                got = self.marks["\n"] + self._ids(word) if word is not piece else self._ids(" " + word)
+        self.known[piece] = got
         return got
 
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, then ``end_id``; null counts as empty.
+
+        Texts are cut before each space and line break, and each distinct piece is looked up once. Texts with other or
+        repeated white space go to the tokenizer whole.
+        """
+        texts = pc.fill_null(texts, "")
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
+        # A line break before the text, taken off again below, keeps its first word apart from words after a space.
+        lines = pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), "")
+        pieces = pc.split_pattern(lines, " ")
+        coded = pieces.flatten().dictionary_encode()
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, piece = self.known, self._piece
+        found = [known[p] if p in known else piece(p) for p in coded.dictionary.to_pylist()]
+        which = coded.indices.to_numpy()
+        sizes = np.fromiter((len(f) // 4 if f is not None else -1 for f in found), np.int64, len(found))
+        store = [f for f in found if f]
+        places = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
+        size, place = sizes[which], places[which]
+
+        counts = pc.list_value_length(pieces).to_numpy()
+        first = np.cumsum(counts) - counts
+        whole = np.minimum.reduceat(size, first) < 0
+        size[first] -= 1
+        place[first] += 1
+        size[np.repeat(whole, counts)] = 0
+        end = int(np.maximum(sizes, 0).sum())
+        for at in np.flatnonzero(whole):
+            store.append(self._ids(texts[int(at)].as_py()))
+            size[first[at]], place[first[at]] = len(store[-1]) // 4, end
+            end += len(store[-1]) // 4
+
+        ends = np.cumsum(np.add.reduceat(size, first) + 1)
+        own = np.ones(ends[-1], bool)
+        own[ends - 1] = False
+        ids = np.full(ends[-1], end_id, np.int32)
+        ids[own] = np.frombuffer(b"".join(store), np.int32)[np.repeat(place - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids))
+
     def encode(self, text: str | None) -> bytes:
-        """Ids of the text as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if "\0" in text or ODD_SPACE.search(text) or any(s in text for s in self.special):
-            return self._ids(text)
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.older, self.known = self.known, {}
-            known = self.known
-            return b"".join([known[w] if w in known else self._word(w) for w in words])
+        """Ids of one text as little-endian unsigned 32-bit integers; none for null."""
+        return self.encode_all(pa.array([text], pa.string()), 0).values.to_numpy()[:-1].tobytes()
+
+
+def parts(batch: pa.RecordBatch, size: int = 16 << 20):
+    """The batch in parts of about ``size`` bytes, so that long texts don't pile up."""
+    rows = max(1, len(batch) * size // max(batch.nbytes, 1))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -100,12 +149,6 @@ def encoder(definition: str) -> Encoder:
     return _encoders[key]
 
 
-def id_lists(encoded: list[bytes]) -> pa.Array:
-    """An Arrow list of ids for each document."""
-    ends = np.cumsum([0] + [len(x) // 4 for x in encoded])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-
-
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0,
     row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10,
@@ -117,14 +160,12 @@ def write_tokens(
     folder without rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encode_text = encoder(shared.value).encode
+        encode_all = encoder(shared.value).encode_all
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
-                ids = id_lists([encode_text(t.as_py()) + end for t in some.column("text")])
+            for some in parts(batch):
+                ids = encode_all(some.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [some.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
 
