@@ -129,7 +129,13 @@ class Encoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers; none for null."""
-        return self.encode_all(pa.array([text], pa.string()), 0).values.to_numpy()[:-1].tobytes()
+        if not text:
+            return b""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, piece = self.known, self._piece
+        found = [known[p] if p in known else piece(p) for p in ("\n" + text.replace("\n", " \n")).split(" ")]
+        return self._ids(text) if None in found else b"".join(found)[len(self.marks["\n"]):]
 
 
 def parts(batch: pa.RecordBatch, size: int = 16 << 20):
