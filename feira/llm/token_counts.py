@@ -120,21 +120,21 @@ def edited_counts(docs: DataFrame, edits: DataFrame, tokenizer: str | None = Non
     slim = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(changes, "doc_id", "left")
 
     def follow(batches):
-        encode = encoder(definition.value).encode
-        count = lambda text: len(encode(text)) // 4
-        for batch in batches:
-            rows = []
-            for value, edits in zip(batch.column(1), batch.column(2)):
-                text, again = value.as_py() or "", 0
-                tree = CountTree.of(text, count)
-                before = tree.tokens
-                for edit in edits.as_py() or ():
-                    text, size = tree.edit(text, edit["start"], edit["end"], edit["new"], count)
-                    again += size
-                rows.append((before, tree.tokens, len(text), again))
-            columns = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n_tokens", "edited_tokens", "edited_chars", "encoded_again"])
+        with encoder(definition.value) as words:
+            count = lambda text: len(words.encode(text)) // 4
+            for batch in batches:
+                rows = []
+                for value, edits in zip(batch.column(1), batch.column(2)):
+                    text, again = value.as_py() or "", 0
+                    tree = CountTree.of(text, count)
+                    before = tree.tokens
+                    for edit in edits.as_py() or ():
+                        text, size = tree.edit(text, edit["start"], edit["end"], edit["new"], count)
+                        again += size
+                    rows.append((before, tree.tokens, len(text), again))
+                columns = zip(*rows) if rows else ((),) * 4
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n_tokens", "edited_tokens", "edited_chars", "encoded_again"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return slim.mapInArrow(follow, f"doc_id {kind}, n_tokens long, edited_tokens long, edited_chars long, encoded_again long")

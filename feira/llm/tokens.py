@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 import zlib
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -144,15 +147,30 @@ def parts(batch: pa.RecordBatch, size: int = 16 << 20):
     return (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
+IDLE_SECONDS = 5
 _encoders: dict[int, Encoder] = {}
+_forget: list[threading.Timer] = []
 
 
-def encoder(definition: str) -> Encoder:
-    """The encoder of this worker process, which keeps its words from task to task."""
+@contextmanager
+def encoder(definition: str) -> Iterator[Encoder]:
+    """The encoder of this worker process, which keeps its words for the next task.
+
+    A process that encodes nothing for ``IDLE_SECONDS`` forgets them, so that its memory is free for other work.
+    """
+    while _forget:
+        _forget.pop().cancel()
     key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
+    held = _encoders.get(key) or Encoder(definition)
+    _encoders[key] = held
+    try:
+        yield held
+    finally:
+        del held
+        timer = threading.Timer(IDLE_SECONDS, _encoders.clear)
+        timer.daemon = True
+        _forget.append(timer)
+        timer.start()
 
 
 def write_tokens(
@@ -168,12 +186,12 @@ def write_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def encode(batches):
-        encode_all = encoder(shared.value).encode_all
-        for batch in batches:
-            for some in parts(batch):
-                ids = encode_all(some.column("text"), end_id)
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
+        with encoder(shared.value) as words:
+            for batch in batches:
+                for some in parts(batch):
+                    ids = words.encode_all(some.column("text"), end_id)
+                    yield pa.RecordBatch.from_arrays(
+                        [some.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
 
     slim = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     ordered = slim.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
