@@ -7,6 +7,9 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
@@ -21,287 +24,94 @@ def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
     return Marketplace(spark, tables_dir)
 
 
-def seller_score_extremes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return reports.seller_score_extremes(_m(spark, tables_dir), k)
-
-
-def seller_score_extremes_monthly(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return reports.seller_score_extremes_monthly(_m(spark, tables_dir), k)
-
-
-def monthly_orders_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_orders_by_state(_m(spark, tables_dir))
-
-
-def category_running_revenue(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.category_running_revenue(_m(spark, tables_dir), year)
-
-
-def category_running_weight(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.category_running_weight(_m(spark, tables_dir), year)
-
-
-def yearly_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_revenue_by_state(_m(spark, tables_dir))
-
-
-def top_customers_by_order_value(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_customers_by_order_value(_m(spark, tables_dir), k)
-
-
-def state_running_revenue(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.state_running_revenue(_m(spark, tables_dir), year)
-
-
-def largest_item_volumes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return reports.largest_item_volumes(_m(spark, tables_dir), k)
-
+def _job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A plan over a ``Marketplace`` as a job over a folder of tables, with the plan's own parameters."""
 
-def largest_delivered_volumes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return reports.largest_delivered_volumes(_m(spark, tables_dir), k)
+    @wraps(plan, assigned=("__name__", "__qualname__", "__doc__"))
+    def job(spark: SparkSession, tables_dir: str, *args, **params) -> DataFrame:
+        return plan(_m(spark, tables_dir), *args, **params)
 
+    return job
 
-def seller_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.seller_score_change(_m(spark, tables_dir))
-
-
-def best_seller_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.best_seller_by_state(_m(spark, tables_dir))
-
-
-def state_order_share(spark: SparkSession, tables_dir: str, month: str = reports.DEFAULT_MONTH, n: int = 5) -> DataFrame:
-    return reports.state_order_share(_m(spark, tables_dir), month, n)
-
-
-def state_order_share_as_written(
-    spark: SparkSession, tables_dir: str, month: str = reports.DEFAULT_MONTH, n: int = 5,
-) -> DataFrame:
-    return reports.state_order_share_as_written(_m(spark, tables_dir), month, n)
-
-
-def state_order_share_labels(
-    spark: SparkSession, tables_dir: str, month: str = reports.DEFAULT_MONTH, n: int = 5,
-) -> DataFrame:
-    return reports.state_order_share_labels(_m(spark, tables_dir), month, n)
-
-
-def category_trend_matrix(
-    spark: SparkSession, tables_dir: str, categories=reports.DEFAULT_CATEGORIES, year: int = reports.DEFAULT_YEAR,
-) -> DataFrame:
-    return reports.category_trend_matrix(_m(spark, tables_dir), categories, year)
-
-
-def category_trend_matrix_as_written(
-    spark: SparkSession, tables_dir: str, categories=reports.DEFAULT_CATEGORIES, year: int = reports.DEFAULT_YEAR,
-) -> DataFrame:
-    return reports.category_trend_matrix_as_written(_m(spark, tables_dir), categories, year)
 
+seller_score_extremes = _job(reports.seller_score_extremes)
+seller_score_extremes_monthly = _job(reports.seller_score_extremes_monthly)
+monthly_orders_by_state = _job(reports.monthly_orders_by_state)
+category_running_revenue = _job(reports.category_running_revenue)
+category_running_weight = _job(reports.category_running_weight)
+yearly_revenue_by_state = _job(reports.yearly_revenue_by_state)
+top_customers_by_order_value = _job(reports.top_customers_by_order_value)
+state_running_revenue = _job(reports.state_running_revenue)
+largest_item_volumes = _job(reports.largest_item_volumes)
+largest_delivered_volumes = _job(reports.largest_delivered_volumes)
+seller_score_change = _job(reports.seller_score_change)
+best_seller_by_state = _job(reports.best_seller_by_state)
+state_order_share = _job(reports.state_order_share)
+state_order_share_as_written = _job(reports.state_order_share_as_written)
+state_order_share_labels = _job(reports.state_order_share_labels)
+category_trend_matrix = _job(reports.category_trend_matrix)
+category_trend_matrix_as_written = _job(reports.category_trend_matrix_as_written)
 
 # --------------------------------------------------------------------------- sales and catalogue
 
-def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.basket_size_distribution(_m(spark, tables_dir))
-
-
-def category_monthly_revenue_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.category_monthly_revenue_filled(_m(spark, tables_dir))
-
-
-def category_names_english(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.category_names_english(_m(spark, tables_dir))
-
-
-def category_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.category_revenue_by_state(_m(spark, tables_dir))
-
-
-def category_share_of_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.category_share_of_state_revenue(_m(spark, tables_dir))
-
-
-def monthly_active_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.monthly_active_sellers(_m(spark, tables_dir))
-
-
-def orders_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.orders_by_weekday_hour(_m(spark, tables_dir))
-
-
-def seller_churn_by_month(spark: SparkSession, tables_dir: str, quiet_months: int = 3) -> DataFrame:
-    return sales.seller_churn_by_month(_m(spark, tables_dir), quiet_months)
-
-
-def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.customer_lifetime_value(_m(spark, tables_dir))
-
-
-def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.freight_share_by_category(_m(spark, tables_dir))
-
-
-def interstate_trade_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.interstate_trade_flows(_m(spark, tables_dir))
-
-
-def missing_category_months(spark: SparkSession, tables_dir: str, year: int = 2017) -> DataFrame:
-    return sales.missing_category_months(_m(spark, tables_dir), year)
-
-
-def monthly_orders_state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.monthly_orders_state_pivot(_m(spark, tables_dir))
-
-
-def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.order_value_percentiles(_m(spark, tables_dir))
-
-
-def revenue_growth_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.revenue_growth_by_state(_m(spark, tables_dir))
-
-
-def seller_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.seller_daily_sales(_m(spark, tables_dir))
-
-
-def seller_dependency_on_top_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.seller_dependency_on_top_customer(_m(spark, tables_dir))
-
-
-def seller_monthly_revenue_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return sales.seller_monthly_revenue_rank(_m(spark, tables_dir), k)
-
-
-def seller_revenue_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.seller_revenue_by_state_year(_m(spark, tables_dir))
-
-
-def top_products_by_category(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return sales.top_products_by_category(_m(spark, tables_dir), k)
-
-
-def delivered_volume_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.delivered_volume_by_category(_m(spark, tables_dir))
-
-
-def repeat_buyer_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.repeat_buyer_rate_by_state(_m(spark, tables_dir))
-
-
-def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.monthly_cohort_retention(_m(spark, tables_dir))
-
-
-def city_name_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.city_name_cleanup(_m(spark, tables_dir))
-
+basket_size_distribution = _job(sales.basket_size_distribution)
+category_monthly_revenue_filled = _job(sales.category_monthly_revenue_filled)
+category_names_english = _job(sales.category_names_english)
+category_revenue_by_state = _job(sales.category_revenue_by_state)
+category_share_of_state_revenue = _job(sales.category_share_of_state_revenue)
+monthly_active_sellers = _job(sales.monthly_active_sellers)
+orders_by_weekday_hour = _job(sales.orders_by_weekday_hour)
+seller_churn_by_month = _job(sales.seller_churn_by_month)
+customer_lifetime_value = _job(sales.customer_lifetime_value)
+freight_share_by_category = _job(sales.freight_share_by_category)
+interstate_trade_flows = _job(sales.interstate_trade_flows)
+missing_category_months = _job(sales.missing_category_months)
+monthly_orders_state_pivot = _job(sales.monthly_orders_state_pivot)
+order_value_percentiles = _job(sales.order_value_percentiles)
+revenue_growth_by_state = _job(sales.revenue_growth_by_state)
+seller_daily_sales = _job(sales.seller_daily_sales)
+seller_dependency_on_top_customer = _job(sales.seller_dependency_on_top_customer)
+seller_monthly_revenue_rank = _job(sales.seller_monthly_revenue_rank)
+seller_revenue_by_state_year = _job(sales.seller_revenue_by_state_year)
+top_products_by_category = _job(sales.top_products_by_category)
+delivered_volume_by_category = _job(sales.delivered_volume_by_category)
+repeat_buyer_rate_by_state = _job(sales.repeat_buyer_rate_by_state)
+monthly_cohort_retention = _job(sales.monthly_cohort_retention)
+city_name_cleanup = _job(sales.city_name_cleanup)
 
 # --------------------------------------------------------------------------- fulfilment and payments
 
-
-def canceled_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.canceled_share_by_month(_m(spark, tables_dir))
-
-
-def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.delivery_delay_by_state(_m(spark, tables_dir))
-
-
-def delivery_delay_by_seller_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.delivery_delay_by_seller_state(_m(spark, tables_dir))
-
-
-def category_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.category_review_scores(_m(spark, tables_dir))
-
-
-def order_status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.order_status_by_month(_m(spark, tables_dir))
-
-
-def freight_by_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.freight_by_customer_state(_m(spark, tables_dir))
-
-
-def category_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.category_delivery_delay(_m(spark, tables_dir))
-
-
-def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.order_fulfilment_times(_m(spark, tables_dir))
-
-
-def seller_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.seller_on_time_rate(_m(spark, tables_dir))
-
-
-def review_score_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.review_score_by_delay(_m(spark, tables_dir))
-
-
-def late_review_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.late_review_share(_m(spark, tables_dir))
-
-
-def review_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.review_coverage_by_month(_m(spark, tables_dir))
-
-
-def review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fulfilment.review_response_time(_m(spark, tables_dir))
-
-
-def installments_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.installments_by_state(_m(spark, tables_dir))
-
-
-def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.payment_mix_by_month(_m(spark, tables_dir))
-
-
-def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.payment_reconciliation(_m(spark, tables_dir))
-
+canceled_share_by_month = _job(fulfilment.canceled_share_by_month)
+delivery_delay_by_state = _job(fulfilment.delivery_delay_by_state)
+delivery_delay_by_seller_state = _job(fulfilment.delivery_delay_by_seller_state)
+category_review_scores = _job(fulfilment.category_review_scores)
+order_status_by_month = _job(fulfilment.order_status_by_month)
+freight_by_customer_state = _job(fulfilment.freight_by_customer_state)
+category_delivery_delay = _job(fulfilment.category_delivery_delay)
+order_fulfilment_times = _job(fulfilment.order_fulfilment_times)
+seller_on_time_rate = _job(fulfilment.seller_on_time_rate)
+review_score_by_delay = _job(fulfilment.review_score_by_delay)
+late_review_share = _job(fulfilment.late_review_share)
+review_coverage_by_month = _job(fulfilment.review_coverage_by_month)
+review_response_time = _job(fulfilment.review_response_time)
+installments_by_state = _job(payments.installments_by_state)
+payment_mix_by_month = _job(payments.payment_mix_by_month)
+payment_reconciliation = _job(payments.payment_reconciliation)
 
 # --------------------------------------------------------------------------- reviews and quality
 
-
-def review_word_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return review_text.review_word_counts(_m(spark, tables_dir), k)
-
-
-def review_title_normalised_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return review_text.review_title_normalised_counts(_m(spark, tables_dir))
-
-
-def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return review_text.dedupe_reviews(_m(spark, tables_dir))
-
-
-def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedupe_order_lines(_m(spark, tables_dir))
-
+review_word_counts = _job(review_text.review_word_counts)
+review_title_normalised_counts = _job(review_text.review_title_normalised_counts)
+dedupe_reviews = _job(review_text.dedupe_reviews)
+dedupe_order_lines = _job(quality.dedupe_order_lines)
 
 # --------------------------------------------------------------------------- sketches and samples
 
-
-def approx_distinct_buyers_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_buyers_by_state_month(_m(spark, tables_dir))
-
-
-def approx_distinct_products_per_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_products_per_seller(_m(spark, tables_dir))
-
-
-def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_heavy_sellers(_m(spark, tables_dir))
-
-
-def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_order_value_quantiles(_m(spark, tables_dir))
-
-
-def sample_orders_by_state(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    return sketches.sample_orders_by_state(_m(spark, tables_dir), fraction, seed)
+approx_distinct_buyers_by_state_month = _job(sketches.approx_distinct_buyers_by_state_month)
+approx_distinct_products_per_seller = _job(sketches.approx_distinct_products_per_seller)
+approx_heavy_sellers = _job(sketches.approx_heavy_sellers)
+approx_order_value_quantiles = _job(sketches.approx_order_value_quantiles)
+sample_orders_by_state = _job(sketches.sample_orders_by_state)
 
 
 # --------------------------------------------------------------------------- writing jobs
@@ -344,25 +154,9 @@ def run_named_report(
 # --------------------------------------------------------------------------- graphs and models
 
 
-def seller_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graphs.seller_customer_components(_m(spark, tables_dir))
-
-
-def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graphs.product_copurchase_rank(_m(spark, tables_dir))
-
-
-def low_score_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.low_score_risk_model(_m(spark, tables_dir))
-
-
-def delivery_days_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.delivery_days_model(_m(spark, tables_dir))
-
-
-def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.review_sentiment_model(_m(spark, tables_dir))
-
-
-def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.customer_segments(_m(spark, tables_dir))
+seller_customer_components = _job(graphs.seller_customer_components)
+product_copurchase_rank = _job(graphs.product_copurchase_rank)
+low_score_risk_model = _job(models.low_score_risk_model)
+delivery_days_model = _job(models.delivery_days_model)
+review_sentiment_model = _job(models.review_sentiment_model)
+customer_segments = _job(models.customer_segments)

@@ -18,6 +18,7 @@ from feira.functions.dates import month_start
 from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
+from feira.session import run_folder
 from feira.sources.sinks import (
     finish_swap, in_partitions, partitions_with_marker, path_exists, replace_folder_atomically, replace_partitions,
     touched_partitions, write_text_file,
@@ -220,10 +221,15 @@ def export_pivot_workbook(m: Marketplace, out_dir: str) -> DataFrame:
 
 
 def write_quarantine(m: Marketplace, out_dir: str) -> tuple[str, str]:
-    """Write the clean item lines and the quarantine as two tables under ``out_dir``."""
-    from feira.plans.quality import split_order_lines
+    """Write the clean item lines and the quarantine as two tables under ``out_dir``.
 
-    clean, quarantine = split_order_lines(m)
+    The lines meet their orders, products and sellers once; both tables are then made from what that found.
+    """
+    from feira.plans.quality import lines_with_reason, split_order_lines
+
+    flagged = f"{run_folder(m.spark, 'quarantine')}/flagged"
+    lines_with_reason(m).write.parquet(flagged)
+    clean, quarantine = split_order_lines(m.spark.read.parquet(flagged))
     clean_path, quarantine_path = f"{out_dir}/order_products_clean", f"{out_dir}/order_products_quarantine"
     replace_folder_atomically(m.spark, clean, clean_path)
     replace_folder_atomically(m.spark, quarantine, quarantine_path)

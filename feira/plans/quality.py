@@ -23,7 +23,7 @@ def dedupe_order_lines(m: Marketplace) -> DataFrame:
 DEDUPE_ORDER_LINES_SQL = "SELECT DISTINCT order_id, item_number, product_id, seller_id, shipping_limit_date, price, freight FROM order_products"
 
 
-def _orphan_reason(m: Marketplace) -> DataFrame:
+def lines_with_reason(m: Marketplace) -> DataFrame:
     """Item lines with ``reason``: the first missing parent (order, product, seller) or NULL."""
     lines = m.order_products.select(*LINE_COLUMNS)
     order_ids = m.purchases.select(F.col("id").alias("_order")).distinct()
@@ -42,8 +42,8 @@ def _orphan_reason(m: Marketplace) -> DataFrame:
     return flagged.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def split_order_lines(m: Marketplace) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)``: every line lands in exactly one of them.
+def split_order_lines(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)`` of ``lines_with_reason``: every line lands in exactly one of them.
 
     Lines whose order, product or seller is missing go to quarantine with
     that reason (every copy). Of k identical remaining lines one stays clean
@@ -52,7 +52,6 @@ def split_order_lines(m: Marketplace) -> tuple[DataFrame, DataFrame]:
     rather than a window, so a line repeated many times never gathers its
     copies into one task beyond the count itself.
     """
-    flagged = _orphan_reason(m)
     orphans = flagged.where(F.col("reason").isNotNull()).withColumn("dup_index", F.lit(None).cast("int"))
     copies = flagged.where(F.col("reason").isNull()).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     clean = copies.select(*LINE_COLUMNS)

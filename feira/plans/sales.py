@@ -86,8 +86,7 @@ FROM grid LEFT JOIN g ON g.category_name IS NOT DISTINCT FROM grid.category_name
 
 def category_names_english(m: Marketplace) -> DataFrame:
     """Item revenue per English category name; untranslated categories keep their own name."""
-    # The translation table is a fixed list of a few dozen rows, so broadcasting it is bounded.
-    names = F.broadcast(m.category_names.select("category_name", "category_name_english"))
+    names = m.category_names.select("category_name", "category_name_english")
     lines = _lines(m, "product_id", "price").join(product_categories(m), "product_id")
     named = lines.join(names, "category_name", "left").select(
         F.coalesce("category_name_english", "category_name").alias("name"), "price"

@@ -2,10 +2,11 @@
 
 Each raw file is read with a declared schema (no inference pass over the
 data), its columns are renamed to the short names the reports use, and it
-is written as one Parquet table. Quoted fields may hold commas, line breaks
-and any Unicode, so the reader runs in multi-line mode; such files are not
-split, so a large export should come as many files per table (a folder of
-part files works the same as one file).
+is written as one Parquet table. Quoted fields may hold commas and any
+Unicode. Orders, item lines and payments hold ids, codes, numbers and times
+alone, so their files are split and read in parallel. The other tables hold
+free text that may break lines; their files are read whole, so a large export
+should bring them as many files (a folder of part files works the same as one).
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ RAW_EXPORT: dict[str, tuple[str, tuple[str, ...]]] = {
 # Raw files that carry nothing the reports use and are left out of the ingest.
 EXCLUDED_FILES = ("geolocation_dataset.csv",)
 
+# Tables without free text: no field holds a line break, so a file can be split at any line.
+ONE_LINE_TABLES = frozenset({"purchases", "order_products", "payments"})
+
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -62,10 +66,10 @@ def raw_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(raw, f.dataType, True) for raw, f in zip(raw_names, short.fields)])
 
 
-def csv_options() -> dict[str, str]:
+def csv_options(table: str) -> dict[str, str]:
     return {
         "header": "true",
-        "multiLine": "true",
+        "multiLine": str(table not in ONE_LINE_TABLES).lower(),
         "quote": '"',
         "escape": '"',
         "mode": "FAILFAST",
@@ -77,7 +81,7 @@ def csv_options() -> dict[str, str]:
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw file (or folder of part files) and rename its columns to the short names."""
     _, raw_names = RAW_EXPORT[table]
-    df = spark.read.schema(raw_schema(table)).options(**csv_options()).csv(path)
+    df = spark.read.schema(raw_schema(table)).options(**csv_options(table)).csv(path)
     renames = {raw: f.name for raw, f in zip(raw_names, TABLE_SCHEMAS[table].fields)}
     return df.withColumnsRenamed(renames)
 

@@ -45,7 +45,22 @@ def test_csv_ingest_keeps_types_nulls_and_odd_text(spark, scratch_dir):
     assert [tuple(r) for r in counts.collect()] == [("reviews", 4)]
     ingest_csv_tables(spark, raw_dir, target, tables=["reviews"])
     assert _bag(Marketplace(spark, target).reviews) == _bag(expected)
-    assert csv_options()["multiLine"] == "true"
+    assert csv_options("reviews")["multiLine"] == "true"
+
+
+def test_item_lines_are_read_in_several_parts(spark, sf0001, scratch_dir):
+    lines = Marketplace(spark, sf0001).order_products
+    _, raw_names = RAW_EXPORT["order_products"]
+    path = os.path.join(scratch_dir, "lines")
+    lines.toDF(*raw_names).coalesce(1).write.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        read = read_raw_csv(spark, path, "order_products")
+        assert read.rdd.getNumPartitions() > 2
+        assert _bag(read) == _bag(lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
 def test_jdbc_read_needs_exactly_one_source(spark):
@@ -156,10 +171,10 @@ def test_refresh_finishes_a_batch_that_stopped_between_months(spark, scratch_dir
 
 
 def test_quarantine_is_a_partition_of_the_input(spark):
-    from feira.plans.quality import split_order_lines
+    from feira.plans.quality import lines_with_reason, split_order_lines
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     m = Marketplace(spark, folder)
-    clean, quarantine = split_order_lines(m)
+    clean, quarantine = split_order_lines(lines_with_reason(m))
     cols = list(m.order_products.columns)
     assert _bag(clean.unionByName(quarantine.select(*cols))) == _bag(m.order_products)
     assert clean.count() == clean.distinct().count()
