@@ -6,7 +6,8 @@ belongs to a leaked passage if it lies in such a run of ``window`` words, or in
 that. Documents are read once, in parallel; only the automaton travels to the tasks.
 
 An automaton holds ``max_words`` item words at most. A larger benchmark is cut into several, which pass over
-the documents one after another, so neither the driver nor a task ever holds more than one.
+the documents one after another, so neither the driver nor a task ever holds more than one. What they find is
+put together before anything is cut or judged, so the result doesn't depend on how the items were divided.
 """
 
 from __future__ import annotations
@@ -243,12 +244,84 @@ def decontaminate(
     null and empty texts included; columns and their order stay too. A repeated row is treated like its twin.
     """
     columns, spark = docs.columns, docs.sparkSession
+    automata = item_automata(items, window, max_words)
+    packed = [spark.sparkContext.broadcast(pickle.dumps(automaton)) for automaton in automata]
+    if len(packed) > 1:
+        return _decontaminated_by_parts(docs, packed, max_coverage)
     schema = docs.withColumn("text", F.col("text").cast("string")).schema
     out = docs.select(*[F.col(f"`{c}`").cast("string").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns])
-    for automaton in item_automata(items, window, max_words):
-        packed = spark.sparkContext.broadcast(pickle.dumps(automaton))
-        out = out.mapInArrow(_cutter(packed, columns, max_coverage), schema)
-    return out
+    return out.mapInArrow(_cutter(packed[0], columns, max_coverage), schema)
+
+
+def _decontaminated_by_parts(docs: DataFrame, automata: list, max_coverage: float) -> DataFrame:
+    """``decontaminate`` for items in several broadcast automata.
+
+    Each turn gathers the passages that any automaton finds, then cuts them all. Only texts that were cut can hold new
+    ones, so only they take another turn.
+    """
+    spark, run, columns = docs.sparkSession, run_folder(docs.sparkSession, "decontaminate"), docs.columns
+    # Columns go by number, so that none is taken for the row's own number.
+    text = f"c{columns.index('text')}"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), *[(F.col(f"`{c}`").cast("string") if c == "text" else F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(columns)])
+    numbered.write.parquet(f"{run}/documents")
+    numbered = spark.read.parquet(f"{run}/documents")
+    current = numbered.select("row", F.col(text).alias("text"), F.lit(0).cast("long").alias("whole"))
+    span, turns = "array<struct<start:long,end:long>>", []
+    while True:
+        folders = [f"{run}/found-{len(turns)}-{part}" for part in range(len(automata))]
+        for packed, folder in zip(automata, folders):
+            current.select("row", "text").mapInArrow(_finder(packed), f"row long, spans {span}").write.parquet(folder)
+        found = spark.read.parquet(*folders)
+        if found.isEmpty():
+            break
+        spans = found.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        cut = current.join(spans, "row").mapInArrow(_cut_spans(max_coverage), "row long, text string, whole long, keep boolean")
+        cut.withColumn("turn", F.lit(len(turns))).write.parquet(f"{run}/cut-{len(turns)}")
+        turns.append(f"{run}/cut-{len(turns)}")
+        current = spark.read.parquet(turns[-1]).where("keep").select("row", "text", "whole")
+    if not turns:
+        return numbered.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)])
+    last = spark.read.parquet(*turns).groupBy("row").agg(F.max_by("text", "turn").alias("cut"), F.min("keep").alias("keep"))
+    out = numbered.join(last, "row", "left").where(F.coalesce("keep", F.lit(True)))
+    changed = {"text": F.col("cut"), "n_chars": F.char_length("cut")}
+    return out.select(*[
+        (F.when(F.col("cut").isNotNull(), changed[c].cast(numbered.schema[f"c{i}"].dataType)).otherwise(F.col(f"c{i}")) if c in changed else F.col(f"c{i}")).alias(c)
+        for i, c in enumerate(columns)])
+
+
+def _finder(packed):
+    """Rows whose text holds passages of one automaton, with their spans."""
+    def find(batches):
+        automaton = pickle.loads(packed.value)
+        for batch in batches:
+            rows, spans = [], []
+            for row, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+                if got := automaton.match(words_of(text.as_py()))[0]:
+                    rows.append(row.as_py())
+                    spans.append([{"start": a, "end": b} for a, b in got])
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(spans, kind)], ["row", "spans"])
+
+    return find
+
+
+def _cut_spans(max_coverage: float):
+    """Texts without their spans; ``whole`` is how many words a text had before its first cut."""
+    def cut(batches):
+        for batch in batches:
+            texts, wholes, keep = [], [], []
+            for text, whole, spans in zip(batch.column("text").cast(pa.binary()), batch.column("whole").to_pylist(), batch.column("spans")):
+                text, spans = text.as_py(), merged([(s["start"], s["end"]) for s in spans.as_py()])
+                words = len(words_of(text))
+                whole = whole or words
+                left = words - sum(b - a for a, b in spans)
+                texts.append(without_spans(text, spans).decode())
+                wholes.append(whole)
+                keep.append(whole - left <= max_coverage * whole)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(texts, pa.string()), pa.array(wholes, pa.int64()), pa.array(keep, pa.bool_())], ["row", "text", "whole", "keep"])
+
+    return cut
 
 
 def _cutter(packed, columns: list[str], max_coverage: float):

@@ -70,6 +70,24 @@ def test_decontaminated_documents_hold_no_window(spark):
     assert out[len(texts) - 1].text == "Some words before. " + "filler " * 40 + " and, after it: the End."
 
 
+def test_divided_items_cut_and_judge_alike(spark):
+    items, texts = made_up()
+    items = [i for i in items if len(plain_words(i[1])) >= 10]
+    one, two = " ".join(f"one{i}" for i in range(12)), " ".join(f"two{i}" for i in range(12))
+    items += [(200, one), (201, two)]
+    other = " ".join(f"other{i}" for i in range(16))
+    texts += [f"{one} {other} {two}", f"{one} {other} {other} {two}"]  # 24 of 40 words leaked, and 24 of 56
+    texts.append(f"{other} {other} " + " ".join(one.split()[:6]) + f" {two} " + " ".join(one.split()[6:]))  # a passage forms around the cut
+    docs = spark.createDataFrame([(i, t, len(t or ""), "m") for i, t in enumerate(texts)], "doc_id long, text string, n_chars int, row string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    whole, divided = (decontamination.decontaminate(docs, bench, max_words=n) for n in (2_000_000, 12))
+    assert divided.schema.simpleString() == whole.schema.simpleString()
+    got = {r.doc_id: tuple(r) for r in divided.collect()}
+    assert got == {r.doc_id: tuple(r) for r in whole.collect()}
+    assert len(texts) - 3 not in got and got[len(texts) - 2][1].split() == f"{other} {other}".split()
+    assert got[len(texts) - 1][1].split() == f"{other} {other}".split()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
