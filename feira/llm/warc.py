@@ -55,11 +55,12 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
 
 
 def parsed(data: memoryview) -> dict:
-    """Fields and payload of the record at the start of ``data``."""
-    head, _, _ = bytes(data[:65536]).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    body = bytes(data[len(head) + 4 : len(head) + 4 + int(fields["Content-Length"])])
-    http, _, payload = body.partition(b"\r\n\r\n")
+    """Fields and payload of the record that ``data`` holds."""
+    whole = bytes(data)
+    end = whole.index(b"\r\n\r\n")
+    fields = dict(line.split(": ", 1) for line in whole[:end].decode().split("\r\n")[1:])
+    http_end = whole.index(b"\r\n\r\n", end + 4)
+    http, payload = whole[end + 4 : http_end], whole[http_end + 4 : end + 4 + int(fields["Content-Length"])]
     number = lambda name: int(fields[name][1 + len(ID_PREFIX) : -1]) if name in fields else None
     return {
         "page_id": number("WARC-Record-ID"), "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]), "payload_digest": fields["WARC-Payload-Digest"][5:],

@@ -4,6 +4,7 @@ import base64
 import glob
 import hashlib
 import io
+from urllib.parse import quote
 
 import zstandard
 
@@ -47,6 +48,13 @@ def test_plain_readers_can_decompress_an_archive(spark, tmp_path):
     assert text.count(b"WARC/1.1\r\n") == 40 and text.endswith(b"\r\n\r\n")
 
 
+def test_long_url(spark):
+    url = "http://made.example/" + "ü" * 20_000  # 120,000 characters once it is percent-encoded
+    pages = spark.createDataFrame([(1, url, "a"), (2, url, "a")], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.url, r.record_type, bytes(r.payload)) for r in warc.archived(pages).collect())
+    assert got == [(1, quote(url, safe=":/"), "response", b"a"), (2, quote(url, safe=":/"), "revisit", b"")]
+
+
 def test_repeated_rows_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "a"), (None, "u", "a"), (2, "u", "a")], "page_id long, url string, html string")
     got = sorted((r.page_id, r.record_type, r.refers_to) for r in warc.archived(pages).collect())
