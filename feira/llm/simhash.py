@@ -214,9 +214,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without those that link to one with a smaller doc_id; columns and texts stay as they are.
+    """One document of each group of near copies; columns and texts stay as they are.
 
-    Rows that share a doc_id are one document and stay or go together; rows without a doc_id stay.
+    It is the one with the smallest doc_id. Among rows that share that id, or in a group without any, one row stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    spark, run = docs.sparkSession, run_folder(docs.sparkSession, "drop_near_duplicates")
+    # Columns go by number, so that none is taken for the row's own number.
+    docs.select(F.monotonically_increasing_id().alias("row"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]).write.parquet(f"{run}/documents")
+    numbered = spark.read.parquet(f"{run}/documents")
+    doc_id, text = (F.col(f"c{docs.columns.index(c)}") for c in ("doc_id", "text"))
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.col("row").alias("row"))
+    groups = near_duplicates(numbered.select(place.alias("doc_id"), text.alias("text")), shingle_words, max_bits)
+    dropped = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return numbered.join(dropped, "row", "left_anti").select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -73,6 +73,15 @@ def test_links_connect_what_is_near(spark, crowd):
     assert group == plain_groups({p: p for p in prints})
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(4, "same words in all of these"), (4, "same words in all of these"), (None, "same words in all of these"), (9, "same words in all of these"),
+            (None, "nobody named this other text"), (None, "nobody named this other text"), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[6]], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
+    assert simhash.drop_near_duplicates(docs).collect() == []
