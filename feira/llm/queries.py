@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontamination, language_model, mixing, neighbours, private_data, quality, simhash, tokens, warc
+from feira.llm import decontamination, exact_copies, language_model, mixing, neighbours, private_data, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is under word counts and under an attention model, both learnt from the others."""
     return language_model.text_scores(_table(spark, tables, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold exactly the same text, and the one of each group that stays: that with the largest doc_id."""
+    return exact_copies.exact_copies(_table(spark, tables, "documents"), keep="largest")
