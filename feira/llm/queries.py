@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontamination, exact_copies, language_model, mixing, neighbours, private_data, quality, simhash, tokens, warc
+from feira.llm import collocations, decontamination, exact_copies, language_model, mixing, neighbours, private_data, quality, simhash, tokens, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold exactly the same text, and the one of each group that stays: that with the largest doc_id."""
     return exact_copies.exact_copies(_table(spark, tables, "documents"), keep="largest")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations.collocations(_table(spark, tables, "documents"))
