@@ -5,12 +5,16 @@ scan counts words, and a longer phrase joins in as soon as the phrases without i
 ``least`` times, wherever in the cycle that happens. Each phrase is counted until every shard has been scanned once since it
 joined, so all counts are exact. Scanning stops when no phrase is waiting for a shard.
 
+Once all pairs of words are counted, the texts are cut down to the stretches that can still hold longer phrases, a small part of them.
+
 Tasks learn which phrases have reached ``least`` from a table of a fixed number of slots, which phrases share by hash. Shared slots
 can only let in phrases too early or too long. A phrase counted twice in a shard has the same count both times and keeps one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,12 +25,13 @@ from pyspark.sql import functions as F
 from feira.llm.tokens import parts
 from feira.session import run_folder
 
-SHARDS = 4
+SHARDS = 3
 SLOTS = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Lower-case A-Z, tabs as spaces, and a line break for each character that ends a piece of text.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-KEY = ["lang", "phrase", "words"]
+#: Deals the phrases of a common language out.
+DEALT = 32
 
 
 def _slots(codes: np.ndarray, words: int, slots: int) -> np.ndarray:
@@ -39,10 +44,10 @@ def _codes(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
 
 
-def phrase_slots(langs: list[str], phrases: list[str], slots: int = SLOTS) -> np.ndarray:
-    """The slot of each phrase."""
+def phrase_slots(phrases: list[str], slots: int = SLOTS) -> np.ndarray:
+    """The slot of each phrase, given as language, tab and phrase."""
     out = np.zeros(len(phrases), np.int64)
-    for at, (lang, phrase) in enumerate(zip(langs, phrases)):
+    for at, (lang, phrase) in enumerate(p.rsplit("\t", 1) for p in phrases):
         words = phrase.split(" ")
         code = np.zeros(1, np.uint64)
         for word in _codes(words):
@@ -58,48 +63,73 @@ def plain_texts(texts: pa.StringArray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(texts), offsets, plain, None, 0, texts.offset)
 
 
-def count_phrases(langs: pa.StringArray, texts: pa.StringArray, joined: np.ndarray, step: int, shards: int, longest: int) -> pa.Table:
-    """``lang, phrase, words, count`` of the phrases that take part in this step; a phrase of no words counts all words.
+class Words:
+    """The words of some texts as numbers, with the words left in their piece of text and their language."""
 
-    ``joined`` holds for each slot the step from which its phrases let longer ones take part, or 0.
-    """
-    pieces = pc.split_pattern(plain_texts(texts), "\n")
-    in_text = pc.list_value_length(pieces).to_numpy()
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pieces.flatten()))
-    coded = split.flatten().dictionary_encode()
-    word, names = coded.indices.to_numpy(), coded.dictionary
-    size = pc.list_value_length(split).to_numpy()
-    room = np.repeat(np.cumsum(size), size) - np.arange(len(word))
-    lang_coded = langs.dictionary_encode()
-    lang = np.repeat(np.repeat(lang_coded.indices.to_numpy(), in_text), size)
-
-    def counted(at: np.ndarray, words: int) -> pa.Table:
-        columns = [pa.array(lang[at])] + [pa.array(word[at + k]) for k in range(words)]
+    def __init__(self, langs: pa.StringArray, texts: pa.StringArray):
+        pieces = pc.split_pattern(plain_texts(texts), "\n")
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pieces.flatten()))
+        coded, lang_coded = split.flatten().dictionary_encode(), langs.dictionary_encode()
+        self.word, self.names, self.lang_names = coded.indices.to_numpy(), coded.dictionary, lang_coded.dictionary
+        size = pc.list_value_length(split).to_numpy()
+        self.room = np.repeat(np.cumsum(size), size) - np.arange(len(self.word))
+        self.lang = np.repeat(np.repeat(lang_coded.indices.to_numpy(), pc.list_value_length(pieces).to_numpy()), size)
+        # A piece without words is one empty word.
+        self.places = np.flatnonzero(self.word != pc.index(self.names, "").as_py())
+
+    def counted(self, at: np.ndarray, words: int) -> pa.Table:
+        """``phrase, now``: how often each phrase of so many words begins at one of these places, as language, tab and phrase."""
         keys = [f"w{k}" for k in range(words + 1)]
-        got = pa.table(columns, keys).group_by(keys).aggregate([([], "count_all")]).combine_chunks()
-        parts = [names.take(got.column(f"w{k + 1}").combine_chunks()) for k in range(words)]
-        phrase = pc.binary_join_element_wise(*parts, " ") if words else pa.array([""] * len(got), pa.string())
-        return pa.table([lang_coded.dictionary.take(got.column("w0").combine_chunks()), phrase, pa.array(np.full(len(got), words, np.int32)), got.column("count_all")], [*KEY, "count"])
-
-    empty = pc.index(names, "").as_py()
-    some = np.flatnonzero(word != empty)
-    found = [counted(some, 0), counted(some, 1)] if step < shards else []
-    if step and len(some):
-        word_codes, lang_codes = _codes(names.to_pylist())[word], _codes(lang_coded.dictionary.to_pylist())[lang]
-        code, since, at = word_codes, np.zeros(len(word) + 1, joined.dtype), some
+        got = pa.table([pa.array(self.lang[at]), *(pa.array(self.word[at + k]) for k in range(words))], keys)
+        got = got.group_by(keys).aggregate([([], "count_all")]).combine_chunks()
+        phrase = [self.names.take(got.column(key).combine_chunks()) for key in keys[1:]]
+        phrase = pc.binary_join_element_wise(*phrase, " ") if words else ""
+        lang = self.lang_names.take(got.column("w0").combine_chunks())
+        return pa.table([pc.binary_join_element_wise(lang, phrase, "\t"), got.column("count_all")], ["phrase", "now"])
+
+    def within_reach(self, joined: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 2 words on the places of phrases whose two shorter ones have joined, and the later of their steps."""
+        word_codes, lang_codes = _codes(self.names.to_pylist())[self.word], _codes(self.lang_names.to_pylist())[self.lang]
+        code, at = word_codes, self.places
         for words in range(2, longest + 1):
+            since = np.zeros(len(code) + 1, np.int64)
             since[at] = joined[_slots(code[at] + lang_codes[at], words - 1, len(joined))]
-            at = at[(room[at] >= words) & (since[at] > 0)]
+            at = at[(self.room[at] >= words) & (since[at] > 0)]
             at = at[since[at + 1] > 0]
-            current = at[step < np.maximum(since[at], since[at + 1]).astype(np.int64) + shards]
-            if len(current):
-                found.append(counted(current, words))
             if not len(at):
-                break
+                return
+            yield words, at, np.maximum(since[at], since[at + 1])
             longer = np.zeros_like(code)
             longer[at] = code[at] * MIX + word_codes[at + words - 1]
-            code, since = longer, np.zeros_like(since)
-    return pa.concat_tables(found) if found else counted(some[:0], 1)
+            code = longer
+
+
+def count_phrases(langs: pa.StringArray, texts: pa.StringArray, joined: np.ndarray, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """``phrase, now`` of the phrases that take part in this step; a phrase of no words counts all words.
+
+    ``joined`` holds for each slot the step from which its phrases let longer ones take part, or 0.
+    """
+    words = Words(langs, texts)
+    if step < shards:
+        yield from words.counted(words.places, 0).to_batches()
+        yield from words.counted(words.places, 1).to_batches()
+    if step:
+        for size, at, since in words.within_reach(joined, longest):
+            yield from words.counted(at[step < since + shards], size).to_batches()
+
+
+def promising_stretches(langs: pa.StringArray, texts: pa.StringArray, joined: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Languages and texts of all stretches of three words or more in which every pair of words has joined."""
+    words = Words(langs, texts)
+    at = next((at for size, at, _ in words.within_reach(joined, 3) if size == 3), words.places[:0])
+    held, onward = np.zeros((2, len(words.word) + 1), bool)
+    for k in range(3):
+        held[at + k] = True
+        onward[at + k] |= k < 2
+    places = np.flatnonzero(held)
+    ends = np.concatenate(([0], np.flatnonzero(~onward[places]) + 1))
+    stretches = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.names.take(pa.array(words.word[places])))
+    return words.lang_names.take(pa.array(words.lang[places[ends[:-1]]])), pc.binary_join(stretches, " ")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
@@ -117,41 +147,55 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
 
     in_shards = [f"in_{k}" for k in range(shards)]
     total = sum((F.coalesce(c, F.lit(0)) for c in in_shards), F.lit(0))
-    known, joined, step, last = None, np.zeros(slots, np.uint16), 0, shards - 1
+    words_in = F.when(F.col("phrase").endswith("\t"), 0).otherwise(F.regexp_count(F.substring_index("phrase", "\t", -1), F.lit(" ")) + 1)
+    known = spark.createDataFrame([], ", ".join(["phrase string", *(f"{c} long" for c in in_shards), "first int", "since int"]))
+    joined, step, last = np.zeros(slots, np.uint16), 0, shards - 1
     while step <= last:
         table, now = spark.sparkContext.broadcast(joined), step
 
         def scan(batches):
             for batch in batches:
                 for some in parts(batch, 4 << 20):
-                    yield from count_phrases(some.column(0), some.column(1), table.value, now, shards, longest).to_batches()
-
-        shard = step % shards
-        new = texts.where(F.col("shard") == shard).select("lang", "text").mapInArrow(scan, "lang string, phrase string, words int, count long")
-        new = new.groupBy(*KEY).agg(F.sum("count").alias(f"in_{shard}"))
-        new = new.withColumns({c: F.lit(None).cast("long") for c in in_shards if c != f"in_{shard}"} | {"first": F.lit(step), "since": F.lit(None).cast("int")})
-        both = new if known is None else known.unionByName(new)
-        merged = both.groupBy(*KEY).agg(*(F.max(c).alias(c) for c in in_shards), F.min("first").alias("first"), F.max("since").alias("since"))
-        merged = merged.withColumn("since", F.when(F.col("since").isNotNull(), F.col("since")).when((total >= least) & (F.col("words") > 0), step + 1))
+                    yield from count_phrases(some.column(0), some.column(1), table.value, now, shards, longest)
+
+        def trim(batches):
+            for batch in batches:
+                for some in parts(batch, 4 << 20):
+                    for shard in pc.unique(some.column(2)):
+                        own = some.filter(pc.equal(some.column(2), shard))
+                        langs, texts = promising_stretches(own.column(0), own.column(1), table.value)
+                        yield pa.RecordBatch.from_arrays([langs, texts, pa.array([shard.as_py()] * len(langs), pa.int32())], ["lang", "text", "shard"])
+
+        if step == 2 * shards:
+            # All pairs of words are counted, so longer phrases are to be found only where pairs have joined.
+            texts.mapInArrow(trim, texts.schema).write.partitionBy("shard").parquet(f"{folder}/stretches")
+            texts = spark.read.schema(texts.schema).parquet(f"{folder}/stretches")
+        new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, "phrase string, now long")
+        merged = known.unionByName(new, allowMissingColumns=True).groupBy("phrase").agg(
+            *(F.max(c).alias(c) for c in in_shards), F.sum("now").alias("now"), F.coalesce(F.min("first"), F.lit(step)).alias("first"), F.max("since").alias("since"))
+        # What was counted here before is the same number again.
+        merged = merged.withColumn(f"in_{step % shards}", F.greatest(f"in_{step % shards}", "now"))
+        merged = merged.withColumn("since", F.coalesce("since", F.when((total >= least) & ~F.col("phrase").endswith("\t"), step + 1)))
         # Phrases that have been through the whole cycle without reaching the least count are settled.
-        kept = merged.where(F.col("since").isNotNull() | (F.col("words") == 0) | (F.col("first") + shards - 1 > step))
-        kept.write.parquet(f"{folder}/step-{step}")
+        kept = F.col("since").isNotNull() | F.col("phrase").endswith("\t") | (F.col("first") + shards - 1 > step)
+        merged.where(kept).drop("now").write.parquet(f"{folder}/step-{step}")
         table.unpersist()
         known = spark.read.parquet(f"{folder}/step-{step}")
 
         def to_slots(batches):
             for batch in batches:
-                slot = phrase_slots(batch.column(0).to_pylist(), batch.column(1).to_pylist(), slots)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column(2)], ["slot", "since"])
+                yield pa.RecordBatch.from_arrays([pa.array(phrase_slots(batch.column(0).to_pylist(), slots)), batch.column(1)], ["slot", "since"])
 
-        reached = known.where((F.col("since") == step + 1) & (F.col("words") < longest)).select("lang", "phrase", "since")
+        reached = known.where((F.col("since") == step + 1) & (words_in < longest)).select("phrase", "since")
         # A row for each slot at most, however many phrases there are.
         new_slots = reached.mapInArrow(to_slots, "slot long, since int").groupBy("slot").agg(F.max("since").alias("since")).toArrow()
         if len(new_slots):
             joined[new_slots.column("slot").to_numpy()] = new_slots.column("since").to_numpy()
             last = step + shards
         step += 1
-    return known.where(F.col("since").isNotNull() | (F.col("words") == 0)).select(*KEY, total.alias("count"))
+    found = known.where(F.col("since").isNotNull() | F.col("phrase").endswith("\t"))
+    lang = F.expr("left(phrase, length(phrase) - length(substring_index(phrase, '\t', -1)) - 1)")
+    return found.select(lang.alias("lang"), F.substring_index("phrase", "\t", -1).alias("phrase"), words_in.alias("words"), total.alias("count"))
 
 
 def _scores(phrases: DataFrame) -> DataFrame:
@@ -163,8 +207,9 @@ def _scores(phrases: DataFrame) -> DataFrame:
     parts = phrases.where("words > 0")
     heads = parts.select("lang", F.col("phrase").alias("head"), F.col("count").alias("l"))
     tails = parts.select("lang", F.col("phrase").alias("tail"), F.col("count").alias("r"))
-    sizes = phrases.where("words = 0").select("lang", F.col("count").alias("n"))
-    cuts = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).join(sizes, "lang")
+    sizes = phrases.where("words = 0").select("lang", F.col("count").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("dealt"))
+    cuts = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).withColumn("dealt", F.pmod(F.hash("phrase"), F.lit(DEALT)))
+    cuts = cuts.join(sizes, ["lang", "dealt"])
     wide = lambda name: f"cast({name} as decimal(19, 0))"
     score = F.expr(f"cast(1000 * {wide('a')} * {wide('n')} as decimal(38, 0)) div ({wide('l')} * {wide('r')})")
     lowest = F.min(F.struct(score.alias("score"), "cut", "l", "r", "n"))

@@ -51,7 +51,7 @@ def made_texts(seed, n):
     return rows + [("en", None), (None, ""), ("xx", "only once here"), ("en", "a " * 4000)]
 
 
-@pytest.mark.parametrize("shards,slots", [(4, 1 << 22), (3, 8)])
+@pytest.mark.parametrize("shards,slots", [(4, 1 << 22), (3, 8), (1, 1 << 22)])
 def test_counts_are_exact_even_where_all_phrases_share_slots(spark, shards, slots):
     rows = made_texts(1, 400)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
