@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feira.llm.tokens import parts
 from feira.session import run_folder
 
-SHARDS = 3
+SHARDS = 2
 SLOTS = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Lower-case A-Z, tabs as spaces, and a line break for each character that ends a piece of text.
