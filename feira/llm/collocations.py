@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.llm.tokens import parts
-from feira.session import run_folder
+from feira.session import remove_own_folder, run_folder
 
 SHARDS = 2
 SLOTS = 1 << 22
@@ -170,6 +170,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
             # All pairs of words are counted, so longer phrases are to be found only where pairs have joined.
             texts.mapInArrow(trim, texts.schema).write.partitionBy("shard").parquet(f"{folder}/stretches")
             texts = spark.read.schema(texts.schema).parquet(f"{folder}/stretches")
+            remove_own_folder(spark, f"{folder}/texts")
         new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, "phrase string, now long")
         merged = known.unionByName(new, allowMissingColumns=True).groupBy("phrase").agg(
             *(F.max(c).alias(c) for c in in_shards), F.sum("now").alias("now"), F.coalesce(F.min("first"), F.lit(step)).alias("first"), F.max("since").alias("since"))
@@ -181,6 +182,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
         merged.where(kept).drop("now").write.parquet(f"{folder}/step-{step}")
         table.unpersist()
         known = spark.read.parquet(f"{folder}/step-{step}")
+        if step:
+            remove_own_folder(spark, f"{folder}/step-{step - 1}")
 
         def to_slots(batches):
             for batch in batches:
