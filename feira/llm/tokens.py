@@ -137,8 +137,11 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         known, piece = self.known, self._piece
-        found = [known[p] if p in known else piece(p) for p in ("\n" + text.replace("\n", " \n")).split(" ")]
-        return self._ids(text) if None in found else b"".join(found)[len(self.marks["\n"]):]
+        # Pieces know the space or line break before them. A text that begins with a word gets a line break, taken off again.
+        spaced = text[0] in " \n" and not text[1:2].isspace()
+        lines = text.replace("\n", " \n")
+        found = [known[p] if p in known else piece(p) for p in (lines[1:] if spaced else "\n" + lines).split(" ")]
+        return self._ids(text) if None in found else b"".join(found)[0 if spaced else len(self.marks["\n"]):]
 
 
 def parts(batch: pa.RecordBatch, size: int = 16 << 20):

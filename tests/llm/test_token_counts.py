@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from feira.llm import tokens
@@ -33,3 +34,14 @@ def test_only_the_region_is_encoded_again(spark):
     got = {r.doc_id: r for r in edited_counts(docs, edits).collect()}
     assert got[1].encoded_again < 3000 and got[2].edited_tokens > 0
     assert edited_counts(docs.limit(0), edits).collect() == []
+
+
+def test_leaves_use_the_word_memory():
+    """A leaf begins with the space or line break before its first word; the tokenizer sees each word once."""
+    words = tokens.Encoder(tokens.tokenizer_definition())
+    plain = Tokenizer.from_file(tokens.tokenizer_file())
+    asked, ids = [], words._ids
+    words._ids = lambda text: asked.append(text) or ids(text)
+    for leaf in (" one two three", "\nthree two one", " two\none", "one three"):
+        assert np.frombuffer(words.encode(leaf), np.uint32).tolist() == plain.encode(leaf, add_special_tokens=False).ids
+    assert sorted(asked) == sorted([" one", " two", " three", "three", "one"])
