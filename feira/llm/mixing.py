@@ -23,7 +23,8 @@ from feira.session import run_folder
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
-HYPERGEOMETRIC_LIMIT = 10**9
+#: Numpy draws without replacement from fewer slots than this.
+MOST_SLOTS = 10**9
 
 
 def n_words(text: F.Column) -> F.Column:
@@ -50,6 +51,19 @@ def targets(sizes: dict[str | None, int], weights=WEIGHTS, max_passes: int = 3)
     return out
 
 
+def drawn_slots(rng: np.random.Generator, own: int, others: int, take: int) -> int:
+    """How many of ``take`` slots, drawn without replacement, are among ``own`` rather than ``others``.
+
+    For a billion slots or more it draws from the normal distribution of the same mean and variance, which by then can't be told apart.
+    """
+    least, most, total = max(0, take - others), min(own, take), own + others
+    if total < MOST_SLOTS or least == most:
+        return int(rng.hypergeometric(own, others, take)) if least < most else least
+    mean = take * own / total
+    spread = math.sqrt(mean * (others / total) * ((total - take) / (total - 1)))
+    return min(most, max(least, round(rng.normal(mean, spread))))
+
+
 def shard_counts(shard: int, shards: int, slots: list[int], seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source in the shards before ``shard`` and in it; over all shards they add up to ``slots``.
 
@@ -63,10 +77,7 @@ def shard_counts(shard: int, shards: int, slots: list[int], seed: int) -> tuple[
         rng = np.random.default_rng((seed, low, high))
         drawn, rest = np.zeros_like(here), total
         for i, n in enumerate(here.tolist()):
-            if rest < HYPERGEOMETRIC_LIMIT:
-                drawn[i] = rng.hypergeometric(n, rest - n, take) if n and take else 0
-            else:  # beyond the generator's range, where chance would move a share by less than 1 in 10,000
-                drawn[i] = min(n, max(round(take * n / rest), take - (rest - n)))
+            drawn[i] = drawn_slots(rng, n, rest - n, take)
             rest, take = rest - n, take - int(drawn[i])
         if shard < middle:
             high, here = middle, drawn
@@ -176,13 +187,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     other columns stay. A document can come up to ``max_passes`` times, under the same doc_id.
     """
     spark, run = docs.sparkSession, run_folder(docs.sparkSession, "mixed_documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{run}/documents")
-    numbered = spark.read.parquet(f"{run}/documents")
-    sized, pieces = draw_mix(numbered, row=F.col("_row"), **options)
-    taken = pieces.groupBy("row", "pass").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_taken"))
-    taken = taken.join(sized.select("row", F.col("size").alias("_size")), "row").withColumnRenamed("row", "_row")
     columns = docs.columns
-    rows = numbered.join(taken, "_row").select(*[F.col(f"`{c}`") for c in columns], "_size", "_taken")
+    # Names longer than any of the table's own can't clash with them.
+    own = "_" * (1 + max(map(len, columns)))
+    docs.withColumn(f"{own}row", F.monotonically_increasing_id()).write.parquet(f"{run}/documents")
+    numbered = spark.read.parquet(f"{run}/documents")
+    sized, pieces = draw_mix(numbered, row=F.col(f"{own}row"), **options)
+    taken = pieces.groupBy("row", "pass").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(f"{own}taken"))
+    taken = taken.join(sized.select("row", F.col("size").alias(f"{own}size")), "row").withColumnRenamed("row", f"{own}row")
+    rows = numbered.join(taken, f"{own}row").select(*[F.col(f"`{c}`") for c in columns], f"{own}size", f"{own}taken")
     schema, at = docs.schema, columns.index("text")
 
     def cut(batches):

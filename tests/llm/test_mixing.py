@@ -27,6 +27,25 @@ def test_shards_draw_exact_totals():
     assert len({tuple(here) for _, here in rows}) > 5
 
 
+def test_draws_stay_random_beyond_a_billion_slots():
+    slots = [3 * 10**12, 10**9, 7, 0]
+    rows = [mixing.shard_counts(s, 64, slots, seed=4) for s in range(64)]
+    counts = np.array([here for _, here in rows])
+    assert counts.sum(axis=0).tolist() == slots and (counts >= 0).all()
+    assert rows[9][1].tolist() == mixing.shard_counts(9, 64, slots, seed=4)[1].tolist()
+    # Shares of the second source vary as draws without replacement do, by about 4,000 slots a shard.
+    assert 2_000 < counts[:, 1].std() < 8_000
+
+
+def test_large_draws_spread_like_small_ones(monkeypatch):
+    rng = np.random.default_rng(1)
+    exact = [mixing.drawn_slots(rng, 30_000, 70_000, 20_000) for _ in range(4000)]
+    monkeypatch.setattr(mixing, "MOST_SLOTS", 10)
+    near = [mixing.drawn_slots(rng, 30_000, 70_000, 20_000) for _ in range(4000)]
+    assert abs(np.mean(exact) - np.mean(near)) < 5 and abs(np.std(exact) / np.std(near) - 1) < 0.08
+    assert [mixing.drawn_slots(rng, 5, 20, take) for take in (0, 25)] == [0, 5]
+
+
 def test_permutation_reaches_every_index_once():
     for n in (1, 2, 3, 16, 17, 1000):
         got = mixing.permuted(np.arange(n), n, (1, n))
@@ -69,6 +88,13 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert got == Counter({k: v for k, v in taken.items() if v})
 
 
+def test_columns_may_have_any_name(spark):
+    docs = made_up(spark).selectExpr("*", "doc_id as _row", "1 as _size", "'x' as _taken", "2 as row", "3 as size")
+    mixed = mixing.mixed_documents(docs, block_words=16)
+    assert mixed.columns == docs.columns
+    assert sorted(r.text for r in mixed.collect()) == sorted(r.text for r in mixing.mixed_documents(made_up(spark), block_words=16).collect())
+
+
 def test_empty_table(spark):
     docs = made_up(spark).limit(0)
     assert mixing.mix_report(docs).collect() == [] and mixing.mixed_documents(docs).collect() == []
