@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
 from feira.plans import (
-    fulfilment, graphs, maintenance, models, payments, quality, reports, review_text, sales, sketches,
+    baskets, forecast, fulfilment, graphs, maintenance, mart, models, payments, quality, reports, review_text, sales, sketches,
 )
 from feira.session import run_folder
-from feira.sources.sinks import replace_folder_atomically
+from feira.sources.sinks import publish_report, read_report, replace_folder_atomically
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
@@ -62,6 +62,10 @@ category_share_of_state_revenue = _job(sales.category_share_of_state_revenue)
 monthly_active_sellers = _job(sales.monthly_active_sellers)
 orders_by_weekday_hour = _job(sales.orders_by_weekday_hour)
 seller_churn_by_month = _job(sales.seller_churn_by_month)
+seller_reactivation_by_month = _job(sales.seller_reactivation_by_month)
+sales_cube = _job(mart.sales_cube)
+category_demand_forecast = _job(forecast.category_demand_forecast)
+products_bought_together = _job(baskets.products_bought_together)
 customer_lifetime_value = _job(sales.customer_lifetime_value)
 freight_share_by_category = _job(sales.freight_share_by_category)
 interstate_trade_flows = _job(sales.interstate_trade_flows)
@@ -93,6 +97,7 @@ seller_on_time_rate = _job(fulfilment.seller_on_time_rate)
 review_score_by_delay = _job(fulfilment.review_score_by_delay)
 late_review_share = _job(fulfilment.late_review_share)
 review_coverage_by_month = _job(fulfilment.review_coverage_by_month)
+order_backlog_by_day = _job(fulfilment.order_backlog_by_day)
 review_response_time = _job(fulfilment.review_response_time)
 installments_by_state = _job(payments.installments_by_state)
 payment_mix_by_month = _job(payments.payment_mix_by_month)
@@ -144,6 +149,15 @@ def export_pivot_workbook(spark: SparkSession, tables_dir: str, out_dir: str | N
     return maintenance.export_pivot_workbook(_m(spark, tables_dir), out)
 
 
+def build_sales_mart(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the wide sales table, laid out by purchase month, in ``target`` (default: a fresh run folder); return its current version."""
+    target = target or f"{run_folder(spark, 'build_sales_mart')}/sales"
+    sales_rows = mart.sales_mart(_m(spark, tables_dir))
+    # Each month's rows go to as few files as their size asks for.
+    publish_report(spark, sales_rows.hint("rebalance", "purchase_month"), target, partition_by="purchase_month")
+    return read_report(spark, target).select(*sales_rows.columns)
+
+
 def run_named_report(
     spark: SparkSession, tables_dir: str, name: str = "seller_score_extremes", output: str | None = None, **params,
 ) -> DataFrame:

@@ -14,12 +14,13 @@ can only let in phrases too early or too long. A phrase counted twice in a shard
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.llm.tokens import parts
@@ -132,11 +133,28 @@ def promising_stretches(langs: pa.StringArray, texts: pa.StringArray, joined: np
     return words.lang_names.take(pa.array(words.lang[places[ends[:-1]]])), pc.binary_join(stretches, " ")
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let shuffle files go as soon as the table they lead to is written, so that many steps don't fill the disks."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """``lang, phrase, words, count`` of all phrases of up to ``longest`` words that occur ``least`` times in their language.
 
     A further row for each language, with an empty phrase of no words, counts its words.
     """
+    with freed_shuffles(docs.sparkSession):
+        return _cyclic_scans(docs, least, longest, shards, slots)
+
+
+def _cyclic_scans(docs: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
     slim = docs.select(

@@ -6,7 +6,7 @@ scaled to hours (3,600 s) or days (86,400 s).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.dates import days_between, hours_between, month_start
@@ -335,3 +335,52 @@ FROM oc JOIN purchases p ON p.id = oc.order_id
 WHERE p.status = 'delivered' AND p.delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+BACKLOG_STEPS = ("awaiting_approval", "awaiting_carrier", "in_transit", "overdue")
+
+
+def order_backlog_by_day(m: Marketplace) -> DataFrame:
+    """Open orders at the end of each day by the step they wait for, and how many of them are overdue.
+
+    Canceled and unavailable orders, and delivered ones without a delivery time, are left out: nobody recorded when they ended.
+
+    An order makes one event where it enters a step and one where it leaves it. These are added up by day and then over the
+    days, so the work follows the orders and not the days they stay open.
+    """
+    recorded = ~F.col("status").isin("canceled", "unavailable") & ((F.col("status") != "delivered") | F.col("delivered_customer_date").isNotNull())
+    never = F.lit("9999-12-31").cast("date")
+    day = lambda column: F.coalesce(F.to_date(column), never)
+    dated = m.purchases.where(recorded).select(
+        F.to_date("purchase_timestamp").alias("bought"), day("approved_at").alias("approved"), day("delivered_carrier_date").alias("sent"),
+        day("delivered_customer_date").alias("delivered"), day("estimated_delivery_date").alias("due"))
+    # The first day at whose end an order is in a step, and the first at whose end it no longer is.
+    bought, delivered = F.col("bought"), F.col("delivered")
+    spans = {
+        "awaiting_approval": (bought, F.least("approved", "sent", delivered)),
+        "awaiting_carrier": (F.greatest(bought, "approved"), F.least("sent", delivered)),
+        "in_transit": (F.greatest(bought, "sent"), delivered),
+        "overdue": (F.greatest(bought, "due"), delivered),
+    }
+    event = lambda step, day, change, counts: F.struct(
+        F.lit(step).alias("step"), day.alias("day"), F.lit(change).alias("change"), counts.alias("counts"))
+    events = [event(step, day, change, begin < end) for step, (begin, end) in spans.items() for day, change in ((begin, 1), (end, -1))]
+    changes = dated.select(F.inline(F.array(*events))).where("counts").groupBy("day").agg(
+        *(F.sum(F.when(F.col("step") == step, F.col("change"))).alias(step) for step in BACKLOG_STEPS))
+    span = dated.agg(F.min("bought").alias("first"), F.max("bought").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # a row for each day of the calendar
+    return days.join(changes, "day", "left").select("day", *(F.coalesce(F.sum(step).over(so_far), F.lit(0)).alias(step) for step in BACKLOG_STEPS))
+
+
+ORDER_BACKLOG_BY_DAY_SQL = """
+WITH o AS (SELECT * FROM purchases WHERE status NOT IN ('canceled', 'unavailable') AND NOT (status = 'delivered' AND delivered_customer_date IS NULL)),
+d AS (SELECT CAST(UNNEST(generate_series(MIN(CAST(purchase_timestamp AS DATE)), MAX(CAST(purchase_timestamp AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT d.day,
+       COUNT(o.id) FILTER (WHERE NOT COALESCE(o.delivered_carrier_date < d.day + 1, FALSE) AND NOT COALESCE(o.approved_at < d.day + 1, FALSE)) AS awaiting_approval,
+       COUNT(o.id) FILTER (WHERE NOT COALESCE(o.delivered_carrier_date < d.day + 1, FALSE) AND o.approved_at < d.day + 1) AS awaiting_carrier,
+       COUNT(o.id) FILTER (WHERE o.delivered_carrier_date < d.day + 1) AS in_transit,
+       COUNT(o.id) FILTER (WHERE o.estimated_delivery_date < d.day + 1) AS overdue
+FROM d LEFT JOIN o ON o.purchase_timestamp < d.day + 1 AND NOT COALESCE(o.delivered_customer_date < d.day + 1, FALSE)
+GROUP BY 1
+"""

@@ -20,8 +20,8 @@ from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
 from feira.session import run_folder
 from feira.sources.sinks import (
-    finish_swap, in_partitions, partitions_with_marker, path_exists, replace_folder_atomically, replace_partitions,
-    touched_partitions, write_text_file,
+    finish_swap, in_partitions, partitions_with_marker, path_exists, publish_report, read_report, replace_folder_atomically,
+    replace_partitions, touched_partitions, write_text_file,
 )
 
 # ----------------------------------------------------------------------------- merges
@@ -167,24 +167,22 @@ def run_named_report(m: Marketplace, name: str, output: str | None = None, fmt:
     df = build(m, **params)
     if output is None:
         return df
-    replace_folder_atomically(m.spark, df, output, fmt)
-    reader = m.spark.read.option("header", "true") if fmt == "csv" else m.spark.read
-    return reader.format(fmt).load(output)
+    publish_report(m.spark, df, output, fmt)
+    return read_report(m.spark, output, fmt)
 
 
-def _row_count(spark: SparkSession, path: str, label: str, key: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
-    return reader.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
+def _row_count(spark: SparkSession, target: str, label: str, key: str, fmt: str = "parquet") -> DataFrame:
+    return read_report(spark, target, fmt).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(label).alias(key), "rows"
     )
 
 
 def export_dashboard(m: Marketplace, out_dir: str, names: Sequence[str] = DASHBOARD_REPORTS) -> DataFrame:
-    """Write each dashboard report to ``<out_dir>/<report>`` (replaced atomically); returns ``report, rows``."""
+    """Publish each dashboard report in ``<out_dir>/<report>``, where a pointer file names its current version; returns ``report, rows``."""
     counts = []
     for name in names:
         target = f"{out_dir.rstrip('/')}/{name}"
-        replace_folder_atomically(m.spark, REPORTS[name](m), target)
+        publish_report(m.spark, REPORTS[name](m), target)
         counts.append(_row_count(m.spark, target, name, "report"))
     result = counts[0]
     for part in counts[1:]:
@@ -215,7 +213,7 @@ def export_pivot_workbook(m: Marketplace, out_dir: str) -> DataFrame:
     counts = []
     for name, df in sheets.items():
         target = f"{out_dir.rstrip('/')}/{name}"
-        replace_folder_atomically(m.spark, df.orderBy("period").coalesce(1), target, "csv")
+        publish_report(m.spark, df.orderBy("period").coalesce(1), target, "csv")
         counts.append(_row_count(m.spark, target, name, "sheet", "csv"))
     return counts[0].unionByName(counts[1])
 

@@ -231,6 +231,31 @@ GROUP BY 1
 """
 
 
+def seller_reactivation_by_month(m: Marketplace, quiet_months: int = 3) -> DataFrame:
+    """Sellers who sell again after at least ``quiet_months`` months without a sale, by month of return and months away.
+
+    The window looks back over one row per seller and month with sales.
+    """
+    seller_months = (
+        _lines(m, "order_id", "seller_id").where(F.col("seller_id").isNotNull())
+        .join(orders(m, period="month"), "order_id").where(F.col("period").isNotNull())
+        .select("seller_id", F.col("period").alias("month")).distinct()
+    )
+    before = F.lag("month").over(Window.partitionBy("seller_id").orderBy("month"))
+    away = (F.months_between("month", before) - 1).cast("int")
+    returns = seller_months.withColumn("months_away", away).where(F.col("months_away") >= quiet_months)
+    return returns.groupBy("month", "months_away").agg(F.count(F.lit(1)).alias("sellers"))
+
+
+SELLER_REACTIVATION_BY_MONTH_SQL = """
+WITH sm AS (
+  SELECT DISTINCT op.seller_id, CAST(date_trunc('month', p.purchase_timestamp) AS DATE) AS month
+  FROM order_products op JOIN purchases p ON p.id = op.order_id WHERE op.seller_id IS NOT NULL),
+g AS (SELECT month, date_diff('month', LAG(month) OVER (PARTITION BY seller_id ORDER BY month), month) - 1 AS away FROM sm)
+SELECT month, CAST(away AS INTEGER) AS months_away, COUNT(*) AS sellers FROM g WHERE away >= 3 GROUP BY 1, 2
+"""
+
+
 def customer_lifetime_value(m: Marketplace) -> DataFrame:
     """Per person (customers.unique_id): orders, first and last purchase, and spend on item lines."""
     person_orders = m.purchases.select(

@@ -5,7 +5,9 @@ beside the target and then renames it into place through the Hadoop file
 system of the target path (HDFS, object stores, local). The previous
 folder is moved aside under ``_previous`` rather than deleted, so its
 removal stays the owner's decision. ``replace_partitions`` does the same
-for single partitions of a partitioned table.
+for single partitions of a partitioned table. ``publish_report`` serves
+readers who must never find a report missing: it keeps versions side by
+side and switches a pointer file from one to the next.
 """
 
 from __future__ import annotations
@@ -94,6 +96,59 @@ def replace_folder_atomically(
     return run
 
 
+#: The file in a report's folder that names its current version.
+POINTER = "_current"
+
+
+def publish_report(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet", partition_by=None) -> str:
+    """Write ``df`` as a new version of the report in the folder ``target`` and return the version's folder.
+
+    A version is a folder of its own and never changes once it is written. The last step puts its name into a small pointer file,
+    which takes the old one's place in one move. A run that stops anywhere before leaves the previous version current, and whoever still
+    reads that one isn't disturbed. Old versions stay until the owner removes them; ``old_versions`` lists them.
+    """
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    folder = f"{target.rstrip('/')}/{version}"
+    export_report(df, folder, fmt, partition_by=partition_by)
+    point_to(spark, target, version)
+    return folder
+
+
+def point_to(spark: SparkSession, target: str, version: str) -> None:
+    """Make a written version of the report in ``target`` the current one, in one move."""
+    pointer = f"{target.rstrip('/')}/{POINTER}"
+    written = f"{pointer}.{uuid.uuid4().hex[:12]}"
+    write_text_file(spark, written, version)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    _, path = _fs(spark, pointer)
+    files = hadoop.FileContext.getFileContext(path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(hadoop.Path(written), path, overwrite)
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder that holds the current version of the report in ``target``."""
+    version = read_text_file(spark, f"{target.rstrip('/')}/{POINTER}")
+    if version is None:
+        raise FileNotFoundError(f"{target} holds no published report")
+    return f"{target.rstrip('/')}/{version}"
+
+
+def read_report(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of a published report."""
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    return reader.format(fmt).load(current_version(spark, target))
+
+
+def old_versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders of versions that are no longer current, or that a stopped run left unfinished."""
+    fs, path = _fs(spark, target)
+    current = current_version(spark, target).rsplit("/", 1)[1]
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(f"{target.rstrip('/')}/{name}" for name in names if name.startswith("version-") and name != current)
+
+
 def _unescape(value: str) -> str:
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda g: chr(int(g.group(1), 16)), value)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from feira import jobs
-from feira.plans import fulfilment, payments, quality, review_text, sales, sketches
+from feira.plans import baskets, fulfilment, mart, payments, quality, review_text, sales, sketches
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -51,6 +51,10 @@ CASES = [
     ("order_status_by_month", jobs.order_status_by_month, fulfilment.ORDER_STATUS_BY_MONTH_SQL),
     ("freight_by_customer_state", jobs.freight_by_customer_state, fulfilment.FREIGHT_BY_CUSTOMER_STATE_SQL),
     ("seller_churn_by_month", jobs.seller_churn_by_month, sales.SELLER_CHURN_BY_MONTH_SQL),
+    ("seller_reactivation_by_month", jobs.seller_reactivation_by_month, sales.SELLER_REACTIVATION_BY_MONTH_SQL),
+    ("sales_cube", jobs.sales_cube, mart.SALES_CUBE_SQL),
+    ("products_bought_together", jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("order_backlog_by_day", jobs.order_backlog_by_day, fulfilment.ORDER_BACKLOG_BY_DAY_SQL),
     ("category_delivery_delay", jobs.category_delivery_delay, fulfilment.CATEGORY_DELIVERY_DELAY_SQL),
 ]
 

@@ -9,6 +9,7 @@ import pytest
 from feira import jobs
 from feira.model import Marketplace
 from feira.plans import maintenance, reports, sales
+from feira.sources.sinks import read_report
 from tests.fixtures import frame
 
 
@@ -20,7 +21,7 @@ def test_dashboard_export_holds_every_report(spark, sf0001, scratch_dir):
     got = {r.report: r.rows for r in jobs.export_dashboard_tables(spark, sf0001, scratch_dir).collect()}
     assert sorted(got) == sorted(maintenance.DASHBOARD_REPORTS)
     for name, rows in got.items():
-        stored = spark.read.parquet(os.path.join(scratch_dir, name))
+        stored = read_report(spark, os.path.join(scratch_dir, name))
         assert stored.count() == rows
         assert _bag(stored) == _bag(getattr(jobs, name)(spark, sf0001)), name
 
@@ -28,7 +29,7 @@ def test_dashboard_export_holds_every_report(spark, sf0001, scratch_dir):
 def test_pivot_workbook_sums_match_the_long_tables(spark, sf0001, scratch_dir):
     m = Marketplace(spark, sf0001)
     counts = {r.sheet: r.rows for r in jobs.export_pivot_workbook(spark, sf0001, scratch_dir).collect()}
-    sheet = spark.read.option("header", "true").csv(os.path.join(scratch_dir, "orders_by_month_and_state")).collect()
+    sheet = read_report(spark, os.path.join(scratch_dir, "orders_by_month_and_state"), "csv").collect()
     assert counts["orders_by_month_and_state"] == len(sheet)
     got = {(r["period"], s): int(r[s]) for r in sheet for s in sales.STATE_CODES if int(r[s] or 0)}
     long = reports.monthly_orders_by_state(m).where("state is not null").collect()
