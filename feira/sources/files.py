@@ -72,6 +72,9 @@ def csv_options(table: str) -> dict[str, str]:
         "multiLine": str(table not in ONE_LINE_TABLES).lower(),
         "quote": '"',
         "escape": '"',
+        # An empty field is NULL and an empty pair of quotes an empty text; no text of the export stands for NULL.
+        "nullValue": "\u0001",
+        "emptyValue": "",
         "mode": "FAILFAST",
         "timestampNTZFormat": TIMESTAMP_PATTERN,
         "enforceSchema": "false",

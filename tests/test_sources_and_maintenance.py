@@ -37,17 +37,35 @@ def test_csv_ingest_keeps_types_nulls_and_odd_text(spark, scratch_dir):
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(raw_dir, RAW_EXPORT["reviews"][0])))
     read = read_raw_csv(spark, os.path.join(raw_dir, RAW_EXPORT["reviews"][0]), "reviews")
     assert read.schema == source.schema
-    # An empty field is read as NULL, so the empty message comes back as NULL.
-    expected = source.withColumn("comment_message", F.when(F.col("comment_message") != "", F.col("comment_message")))
-    assert _bag(read) == _bag(expected)
+    assert _bag(read) == _bag(source)
     target = os.path.join(scratch_dir, "tables")
     counts = ingest_csv_tables(spark, raw_dir, target, tables=["reviews"])
     assert [tuple(r) for r in counts.collect()] == [("reviews", 4)]
     ingest_csv_tables(spark, raw_dir, target, tables=["reviews"])
-    assert _bag(Marketplace(spark, target).reviews) == _bag(expected)
+    assert _bag(Marketplace(spark, target).reviews) == _bag(source)
     assert csv_options("reviews")["multiLine"] == "true"
 
 
+def test_every_table_survives_its_raw_file(spark, sf0001, scratch_dir):
+    """Whole tables, in which some texts are made empty, next to a geolocation file of any content."""
+    m, raw_dir, target = Marketplace(spark, sf0001), os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "tables")
+    sources = {}
+    for table, (file_name, raw_names) in RAW_EXPORT.items():
+        df = m.table(table)
+        texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+        df = df.withColumns({c: F.when(F.pmod(F.hash(*df.columns), F.lit(7)) == 3, "").otherwise(F.col(c)) for c in texts})
+        sources[table] = df
+        (df.toDF(*raw_names).coalesce(1).write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(os.path.join(raw_dir, file_name)))
+    with open(os.path.join(raw_dir, "geolocation_dataset.csv"), "w") as file:
+        file.write("not,a table\n")
+    counts = {r.table: r.rows for r in ingest_csv_tables(spark, raw_dir, target).collect()}
+    assert counts == {table: df.count() for table, df in sources.items()}
+    assert sources["customers"].where("city = ''").count() and sources["reviews"].where("comment_title is null").count()
+    for table, df in sources.items():
+        assert _bag(Marketplace(spark, target).table(table)) == _bag(df), table
+
+
 def test_item_lines_are_read_in_several_parts(spark, sf0001, scratch_dir):
     lines = Marketplace(spark, sf0001).order_products
     _, raw_names = RAW_EXPORT["order_products"]
