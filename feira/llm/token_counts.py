@@ -4,6 +4,9 @@ The words of a text, each with the space before it, never share a token. They ar
 tree over the leaves holds how many characters and tokens lie below each node. An edit replaces a stretch of characters. The tree
 finds the leaves it touches; with the leaf before and after them as context they are encoded again, and only the sums on the
 way to the root change.
+
+``write_counted`` stores the leaves of all documents beside their texts. Each batch of edits then loads the trees of the documents it
+touches and encodes nothing else (``edit_counted``).
 """
 
 from __future__ import annotations
@@ -12,10 +15,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm.tokens import encoder, tokenizer_definition
+from feira.llm.tokens import encoder, parts, tokenizer_definition
+from feira.session import run_folder
+from feira.sources.sinks import finish_swap, in_partitions, replace_folder_atomically, replace_partitions, touched_partitions
 
 LEAF_CHARS = 256
 #: A space or line break between two characters that are no white space; a cut before it parts no token.
@@ -81,6 +86,14 @@ class CountTree:
         self._replace(first, last, region, count)
         return changed, len(region)
 
+    def edit_all(self, text: str, edits: list[dict], count) -> tuple[str, int]:
+        """Apply edits, last place first; returns the text and how many characters were encoded again."""
+        again = 0
+        for edit in edits:
+            text, size = self.edit(text, edit["start"], edit["end"], edit["new"], count)
+            again += size
+        return text, again
+
     def _replace(self, first: int, last: int, region: str, count) -> None:
         part = CountTree.of(region, count)
         got = part.sums[part.width : part.width + part.leaves]
@@ -104,6 +117,15 @@ def _sums(tree: CountTree) -> np.ndarray:
     return tree.sums[tree.width : tree.width + tree.leaves].T
 
 
+def _changes(edits: DataFrame) -> DataFrame:
+    """``doc_id, edits``: the edits of each document, last place first."""
+    end = F.lit((1 << 31) - 1)
+    change = F.struct(
+        F.coalesce(F.col("start").cast("long"), end).alias("start"), F.coalesce(F.col("end").cast("long"), end).alias("end"),
+        F.coalesce(F.col("new").cast("string"), F.lit("")).alias("new"))
+    return edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(change), asc=False).alias("edits"))
+
+
 def edited_counts(docs: DataFrame, edits: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token counts of every text before and after its edits (doc_id, start, end, new).
 
@@ -113,11 +135,7 @@ def edited_counts(docs: DataFrame, edits: DataFrame, tokenizer: str | None = Non
     of unknown documents do nothing; rows that repeat a doc_id are edited alike. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-    change = F.struct(
-        F.coalesce(F.col("start").cast("long"), F.lit((1 << 31) - 1)).alias("start"), F.coalesce(F.col("end").cast("long"), F.lit((1 << 31) - 1)).alias("end"),
-        F.coalesce(F.col("new").cast("string"), F.lit("")).alias("new"))
-    changes = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(change), asc=False).alias("edits"))
-    slim = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(changes, "doc_id", "left")
+    slim = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(_changes(edits), "doc_id", "left")
 
     def follow(batches):
         with encoder(definition.value) as words:
@@ -125,12 +143,10 @@ def edited_counts(docs: DataFrame, edits: DataFrame, tokenizer: str | None = Non
             for batch in batches:
                 rows = []
                 for value, edits in zip(batch.column(1), batch.column(2)):
-                    text, again = value.as_py() or "", 0
+                    text = value.as_py() or ""
                     tree = CountTree.of(text, count)
                     before = tree.tokens
-                    for edit in edits.as_py() or ():
-                        text, size = tree.edit(text, edit["start"], edit["end"], edit["new"], count)
-                        again += size
+                    text, again = tree.edit_all(text, edits.as_py() or [], count)
                     rows.append((before, tree.tokens, len(text), again))
                 columns = zip(*rows) if rows else ((),) * 4
                 yield pa.RecordBatch.from_arrays(
@@ -138,3 +154,85 @@ def edited_counts(docs: DataFrame, edits: DataFrame, tokenizer: str | None = Non
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return slim.mapInArrow(follow, f"doc_id {kind}, n_tokens long, edited_tokens long, edited_chars long, encoded_again long")
+
+
+LEAVES = "array<struct<chars: int, tokens: int>>"
+PARTS = 256
+
+
+def _leaf_lists(trees: list[CountTree]) -> pa.ListArray:
+    sums = [tree.sums[tree.width : tree.width + tree.leaves] for tree in trees]
+    chars, tokens = np.concatenate(sums or [np.zeros((0, 2), np.int64)]).T.astype(np.int32)
+    ends = np.cumsum([0, *map(len, sums)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(chars), pa.array(tokens)], ["chars", "tokens"]))
+
+
+def _part(parts: int) -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")
+
+
+def write_counted(docs: DataFrame, path: str, tokenizer: str | None = None, parts_by_id: int = PARTS) -> DataFrame:
+    """Store documents with the leaves of their count trees in ``path`` and return their counts: ``doc_id, n_tokens``.
+
+    Null texts count as empty; other columns are left out. The table is laid out in ``parts_by_id`` parts by a hash of doc_id.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
+
+    def count_leaves(batches):
+        with encoder(definition.value) as words:
+            for batch in batches:
+                for some in parts(batch):
+                    trees = [CountTree.of(text, lambda t: len(words.encode(t)) // 4) for text in some.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays([*some.columns, _leaf_lists(trees)], ["doc_id", "text", "part", "leaves"])
+
+    slim = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), _part(parts_by_id))
+    counted = slim.mapInArrow(count_leaves, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, text string, part int, leaves {LEAVES}")
+    replace_folder_atomically(docs.sparkSession, counted.repartition("part"), path, partition_by="part")
+    return read_counts(docs.sparkSession, path)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, n_tokens`` of the documents stored in ``path``, summed from their leaves; no text is read."""
+    finish_swap(spark, path)
+    tokens = F.aggregate("leaves", F.lit(0).cast("long"), lambda n, leaf: n + leaf["tokens"])
+    return spark.read.parquet(path).select("doc_id", tokens.alias("n_tokens"))
+
+
+def edit_counted(spark: SparkSession, path: str, edits: DataFrame, tokenizer: str | None = None, parts_by_id: int = PARTS) -> DataFrame:
+    """Apply a batch of edits (``doc_id, start, end, new``, as in ``edited_counts``) to the documents stored in ``path``.
+
+    Returns ``doc_id, n_tokens, encoded_again`` for the edited documents. Only the parts of the table that hold such documents are
+    read and rewritten, and of these documents only what the edits touch is encoded. Edits count as often as they are applied; ``parts_by_id`` must be that
+    of ``write_counted``.
+    """
+    finish_swap(spark, path)
+    definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
+    changes = _changes(edits).withColumn("part", _part(parts_by_id))
+    touched = touched_partitions(changes, "part")
+    stored = spark.read.parquet(path).where(in_partitions("part", [value for value, _ in touched]))
+
+    def follow(batches):
+        with encoder(definition.value) as words:
+            count = lambda text: len(words.encode(text)) // 4
+            for batch in batches:
+                for some in parts(batch):
+                    trees, texts, again = [], [], []
+                    for text, leaves, edits in zip(*(some.column(i).to_pylist() for i in (2, 3, 4))):
+                        sums = np.array([(leaf["chars"], leaf["tokens"]) for leaf in leaves], np.int64).reshape(-1, 2)
+                        trees.append(CountTree(*sums.T))
+                        text, size = trees[-1].edit_all(text, edits, count)
+                        texts.append(text)
+                        again.append(size)
+                    yield pa.RecordBatch.from_arrays(
+                        [some.column(0), some.column(1), pa.array(texts, pa.string()), _leaf_lists(trees), pa.array(again, pa.int64()), pa.array([t.tokens for t in trees], pa.int64())],
+                        ["doc_id", "part", "text", "leaves", "encoded_again", "n_tokens"])
+
+    kind = stored.schema["doc_id"].dataType.simpleString()
+    edited_path = f"{run_folder(spark, 'edited_counts')}/edited"
+    found = stored.join(changes.select("doc_id", "edits"), "doc_id").select("doc_id", "part", "text", "leaves", "edits")
+    found.mapInArrow(follow, f"doc_id {kind}, part int, text string, leaves {LEAVES}, encoded_again long, n_tokens long").write.parquet(edited_path)
+    edited = spark.read.parquet(edited_path)
+    if touched:
+        others = stored.join(changes.select("doc_id"), "doc_id", "left_anti")
+        replace_partitions(spark, others.unionByName(edited.select(others.columns)), path, "part", [text for _, text in touched])
+    return edited.select("doc_id", "n_tokens", "encoded_again")
