@@ -32,7 +32,7 @@ def made_up(n=1500, width=8):
     return rows
 
 
-@pytest.mark.parametrize("shard_rows", [50_000, 400])
+@pytest.mark.parametrize("shard_rows", [50_000, 400, 60])
 def test_exact_search(spark, shard_rows):
     rows = made_up()
     frame = spark.createDataFrame(rows, SCHEMA)
@@ -43,6 +43,32 @@ def test_exact_search(spark, shard_rows):
     assert [r[3] for r in got] == pytest.approx([r[3] for r in expected])
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    """Multiples of one vector point the same way, however many there are."""
+    one = np.random.default_rng(3).normal(size=24).astype(np.float32).astype(float)
+    rows = [(i, (one * i).tolist(), "x") for i in range(1, 200)] + [(1000, (one * 3).tolist(), "x")]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, source string")
+    for shard_rows in (10_000, 30):
+        got = neighbours.nearest(frame, F.col("vec_id").isin(1000, 50), shard_rows=shard_rows).collect()
+        assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [(q, n, n) for q in (50, 1000) for n in range(1, 6)]
+
+
+def test_whole_regions_are_ruled_out(spark, monkeypatch):
+    """Made-up clusters far from each other: a query is sent to few shards besides those of its own region."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 16)) * 20
+    rows = [(i, (centres[i % 12] + rng.normal(size=16)).tolist(), "x") for i in range(2400)]
+    sent, search = [], neighbours._search_shards
+    monkeypatch.setattr(neighbours, "_search_shards", lambda held, asked, *rest: sent.append(asked.count()) or search(held, asked, *rest))
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, source string")
+    got = neighbours.nearest(frame, F.col("vec_id") % 50 == 0, shard_rows=60).collect()
+    unit = np.array([v for _, v, _ in rows]) / np.linalg.norm([v for _, v, _ in rows], axis=1, keepdims=True)
+    for q in range(0, 2400, 50):
+        others = np.argsort(-unit @ unit[q])[:6]
+        assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == [i for i in others if i != q][:5]
+    assert sum(sent) < 48 * 40 / 3  # a full search would ask 40 shards or more for each of 48 queries
+
+
 def test_relaxed_search_keeps_recall_and_skips_more():
     rng = np.random.default_rng(9)
     vectors, queries = rng.normal(size=(6000, 6)), rng.normal(size=(80, 6))
