@@ -33,7 +33,9 @@ def _spans(changes: DataFrame) -> DataFrame:
     """``order_id, status, valid_from, valid_to, part`` from one row per order and status."""
     place = F.coalesce(F.array_position(F.array(*map(F.lit, STATUS_TIMES)), F.col("status")), F.lit(0))
     following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from", place, "status"))
-    return changes.select("order_id", "status", "valid_from", following.alias("valid_to"), "part")
+    spans = changes.select("order_id", "status", "valid_from", following.alias("valid_to"), "part")
+    # Each part goes to as few files as its size asks for.
+    return spans.hint("rebalance", "part")
 
 
 def merge_status_changes(spark: SparkSession, path: str, changes: DataFrame, parts: int = PARTS) -> DataFrame:
