@@ -157,11 +157,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
 def _cyclic_scans(docs: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
-    slim = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        (F.monotonically_increasing_id() % shards).alias("shard"))
-    slim.write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    # Shards follow from the texts alone, so every scan can read the documents themselves and finds the same ones.
+    texts = docs.select(
+        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("lang", "text"), F.lit(shards)).cast("int"))
 
     in_shards = [f"in_{k}" for k in range(shards)]
     total = sum((F.coalesce(c, F.lit(0)) for c in in_shards), F.lit(0))
@@ -188,7 +187,6 @@ def _cyclic_scans(docs: DataFrame, least: int, longest: int, shards: int, slots:
             # All pairs of words are counted, so longer phrases are to be found only where pairs have joined.
             texts.mapInArrow(trim, texts.schema).write.partitionBy("shard").parquet(f"{folder}/stretches")
             texts = spark.read.schema(texts.schema).parquet(f"{folder}/stretches")
-            remove_own_folder(spark, f"{folder}/texts")
         new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, "phrase string, now long")
         merged = known.unionByName(new, allowMissingColumns=True).groupBy("phrase").agg(
             *(F.max(c).alias(c) for c in in_shards), F.sum("now").alias("now"), F.coalesce(F.min("first"), F.lit(step)).alias("first"), F.max("since").alias("since"))
