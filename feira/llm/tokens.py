@@ -178,20 +178,20 @@ def encoder(definition: str) -> Iterator[Encoder]:
 
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0,
-    row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10,
+    row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10, part_bytes: int = 16 << 20,
 ) -> None:
     """Write the token ids of every text to ``folder``, ``end_id`` after each document.
 
     Rows are in ascending order of ``doc_id``, null first, within a file and from file to file. Null and empty texts
     hold the end id alone; rows that repeat a doc_id stay apart; other columns are left out. An empty table gives a
-    folder without rows.
+    folder without rows. Texts are encoded in parts of about ``part_bytes``: smaller ones take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def encode(batches):
         with encoder(shared.value) as words:
             for batch in batches:
-                for some in parts(batch):
+                for some in parts(batch, part_bytes):
                     ids = words.encode_all(some.column("text"), end_id)
                     yield pa.RecordBatch.from_arrays(
                         [some.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
@@ -240,8 +240,8 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     return summed.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
-def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str | None = None, **options) -> DataFrame:
     """Write the documents' tokens to a new folder of the shared checkpoint folder and return their positions."""
     folder = run_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, folder, tokenizer)
+    write_tokens(docs, folder, tokenizer, **options)
     return token_positions(docs.sparkSession, folder)
