@@ -34,7 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of the mix in Parquet files; returns each document's place and checksum."""
-    return tokens.tokenized(docs)
+    # Smaller parts than usual: workers still hold memory from the stages before.
+    return tokens.tokenized(docs, part_bytes=8 << 20)
 
 
 STAGES = [
