@@ -192,8 +192,10 @@ def write_counted(docs: DataFrame, path: str, tokenizer: str | None = None, part
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, n_tokens`` of the documents stored in ``path``, summed from their leaves; no text is read."""
-    finish_swap(spark, path)
+    """``doc_id, n_tokens`` of the documents stored in ``path``, summed from their leaves; no text is read.
+
+    If a batch of edits stopped halfway, call ``finish_swap`` first. Reading never does so itself, since a batch may be running.
+    """
     tokens = F.aggregate("leaves", F.lit(0).cast("long"), lambda n, leaf: n + leaf["tokens"])
     return spark.read.parquet(path).select("doc_id", tokens.alias("n_tokens"))
 
