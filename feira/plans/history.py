@@ -71,6 +71,8 @@ def merge_status_changes(spark: SparkSession, path: str, changes: DataFrame, par
 
 
 def read_status_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history: ``order_id, status, valid_from, valid_to`` (NULL for an order's last status)."""
-    finish_swap(spark, path)
+    """The stored history: ``order_id, status, valid_from, valid_to`` (NULL for an order's last status).
+
+    If a merge stopped halfway, merge again or call ``finish_swap`` first. Reading never does so itself, since a merge may be running.
+    """
     return spark.read.parquet(path).select("order_id", "status", "valid_from", "valid_to")
