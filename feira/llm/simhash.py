@@ -113,14 +113,26 @@ def linked_in_cells(cell: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[
     return bits[root[linked]], bits[linked]
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 4, agreeing: int = 3, crowd: int = 4096) -> DataFrame:
+def agreeing_blocks(fingerprints: int, max_bits: int, crowd: int) -> int:
+    """How many blocks must agree, three at least, for cells of random fingerprints to stay well below ``crowd``.
+
+    The count of a segment carries 1.5 bits, so cells divide fingerprints by two to the power of that for each segment
+    that must agree.
+    """
+    agreeing = 3
+    while agreeing + max_bits < 32 and fingerprints / 2 ** (1.5 * 32 * agreeing / (max_bits + agreeing)) > crowd / 8:
+        agreeing += 1
+    return agreeing
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = 4, agreeing: int | None = None, crowd: int = 4096) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints reachable over steps of ``max_bits`` bits at most.
 
-    ``distinct`` holds different fingerprints. More ``agreeing`` blocks make more grids of finer cells; a cell
-    of more than ``crowd`` members is handled by meeting points. Neither changes which fingerprints connect.
+    ``distinct`` holds different fingerprints. More ``agreeing`` blocks make more grids of finer cells; by default they
+    grow with the number of fingerprints. A cell of more than ``crowd`` members is handled by meeting points. Neither changes which fingerprints connect.
     """
     spark, run = distinct.sparkSession, run_folder(distinct.sparkSession, "fingerprint_links")
-    masks = grid_masks(max_bits, agreeing)
+    masks = grid_masks(max_bits, agreeing or agreeing_blocks(distinct.count(), max_bits, crowd))
 
     def to_cells(batches):
         for batch in batches:
@@ -205,12 +217,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     spark, run = docs.sparkSession, run_folder(docs.sparkSession, "near_duplicates")
     fingerprints(docs, shingle_words).write.parquet(f"{run}/fingerprints")
     marked = spark.read.parquet(f"{run}/fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).write.parquet(f"{run}/distinct")
+    distinct = spark.read.parquet(f"{run}/distinct")
     groups = connected_components(fingerprint_links(distinct, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
     smallest = groups.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
     linked = groups.join(smallest, "component").select("fingerprint", "smallest")
-    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", "rows", F.coalesce("smallest", "first").alias("component_id"))
+    named.write.parquet(f"{run}/named")
+    return with_group(marked, spark.read.parquet(f"{run}/named"))
+
+
+def with_group(marked: DataFrame, named: DataFrame, shares: int = 1000) -> DataFrame:
+    """Adds the ``component_id`` of its fingerprint to each row, however many rows share one.
+
+    ``named`` has the number of ``rows`` of each fingerprint. Fewer than ``shares`` fingerprints can hold more than that
+    part of all rows each; those travel to the rows. The others meet their rows by key, so no task gets a large group.
+    """
+    total = named.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    hot = F.broadcast(named.where(F.col("rows") * shares > total).select("fingerprint", "component_id"))
+    rest = marked.join(hot, "fingerprint", "left_anti").join(named.where(F.col("rows") * shares <= total).hint("merge"), "fingerprint")
+    columns = ["doc_id", "fingerprint", "component_id"]
+    return marked.join(hot, "fingerprint").select(*columns).unionByName(rest.select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

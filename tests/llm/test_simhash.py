@@ -81,6 +81,22 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[6]], key=str)
 
 
+def test_large_groups_of_copies_are_spread_over_tasks(spark):
+    """One fingerprint holds most rows; its rows stay where they are instead of meeting in one task."""
+    prints = [7] * 900 + list(range(100, 200))
+    marked = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long").repartition(6)
+    named = spark.createDataFrame([(p, prints.count(p), p + 1) for p in set(prints)], "fingerprint long, rows long, component_id long")
+    got = simhash.with_group(marked, named, shares=10)
+    assert sorted(map(tuple, got.collect())) == [(i, p, p + 1) for i, p in enumerate(prints)]
+    sizes = got.where("fingerprint = 7").rdd.glom().map(len).collect()
+    assert max(sizes) < 300
+
+
+def test_more_fingerprints_make_finer_cells():
+    sizes = [simhash.agreeing_blocks(10**n, 4, 4096) for n in (0, 6, 8, 10, 12)]
+    assert sizes[:3] == [3, 3, 3] and sizes == sorted(sizes) and sizes[-1] > 3
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
