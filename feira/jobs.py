@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.model import Marketplace
 from feira.plans import (
-    baskets, forecast, fulfilment, graphs, maintenance, mart, models, payments, quality, reports, review_text, sales, sketches,
+    activity, baskets, features, forecast, fulfilment, graphs, maintenance, mart, models, payments, payouts, quality, reports, review_text, sales, sketches,
 )
 from feira.session import run_folder
 from feira.sources.sinks import publish_report, read_report, replace_folder_atomically
@@ -66,6 +66,9 @@ seller_reactivation_by_month = _job(sales.seller_reactivation_by_month)
 sales_cube = _job(mart.sales_cube)
 category_demand_forecast = _job(forecast.category_demand_forecast)
 products_bought_together = _job(baskets.products_bought_together)
+active_buyers_by_day = _job(activity.active_buyers_by_day)
+sale_features_at_purchase = _job(features.sale_features_at_purchase)
+seller_payouts = _job(payouts.seller_payouts)
 customer_lifetime_value = _job(sales.customer_lifetime_value)
 freight_share_by_category = _job(sales.freight_share_by_category)
 interstate_trade_flows = _job(sales.interstate_trade_flows)

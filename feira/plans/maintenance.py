@@ -34,7 +34,7 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
 
 def merge_by_key(
     spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_column: str,
-    latest_by: str | None = None,
+    latest_by: str | None = None, stays_put: bool = False,
 ) -> DataFrame:
     """Upsert ``updates`` into the partitioned table at ``path``: a row with an existing key replaces it.
 
@@ -43,6 +43,9 @@ def merge_by_key(
     table is created. Of several updates with one key the one with the largest
     ``latest_by`` wins (a column that isn't stored); without it, different updates
     with one key are refused. Running the same merge again leaves the table as it is.
+
+    ``stays_put`` says that a key fixes its partition, as a day fixes its month. Replaced rows then lie in the
+    partitions of the updates, and no other part of the table is read.
     """
     finish_swap(spark, path)
     keys = list(keys)
@@ -57,12 +60,12 @@ def merge_by_key(
         return spark.read.parquet(path)
     base = spark.read.parquet(path).select(*cols)
     upd_keys = upd.select(*keys)
-    replaced = null_safe_join(base, upd_keys, keys, "left_semi")
-    # The partitions to rewrite: those of the updates and of the rows they replace (a key may
-    # change partition). Only their folders are read again for the rewrite.
-    touched = touched_partitions(
-        upd.select(partition_column).unionByName(replaced.select(partition_column)), partition_column
-    )
+    # The partitions to rewrite: those of the updates and, where a key may change partition, of the
+    # rows they replace. Only their folders are read again for the rewrite.
+    places = upd.select(partition_column)
+    if not stays_put:
+        places = places.unionByName(null_safe_join(base, upd_keys, keys, "left_semi").select(partition_column))
+    touched = touched_partitions(places, partition_column)
     affected = base.where(in_partitions(partition_column, [v for v, _ in touched]))
     merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd.select(*cols))
     replace_partitions(spark, merged, path, partition_column, [t for _, t in touched])

@@ -51,12 +51,13 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, sink=
 
 
 def _merge_sink(table_path: str, keys: list[str], partition_column: str):
+    """Merges each micro-batch by its keys, which fix the partition: only partitions with new values are read."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
         # The merge reads the batch twice (touched partitions, then the rewrite); keep it
         # for the duration of this batch only.
         batch.persist()
         try:
-            merge_by_key(batch.sparkSession, table_path, batch, keys, partition_column)
+            merge_by_key(batch.sparkSession, table_path, batch, keys, partition_column, stays_put=True)
         finally:
             batch.unpersist()
     return sink
@@ -110,13 +111,12 @@ def seller_scores(
 ) -> StreamingQuery:
     """Running review mean per seller as reviews stream in; each review counts once per line of its order.
 
-    The static item lines are reduced to lines per (order, seller) first, so a
-    review meets one row per seller of its order instead of one per line.
+    The few reviews of a micro-batch meet the item lines as they are stored, so only
+    lines of reviewed orders are grouped.
     """
-    lines = order_products.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = reviews.select("order_id", "score").join(lines, "order_id")
+    joined = reviews.select("order_id", "score").join(order_products.select("order_id", "seller_id"), "order_id")
     per_seller = joined.groupBy("seller_id").agg(
-        F.sum("n").alias("reviews"), F.sum(F.col("n") * F.col("score")).alias("score_sum")
+        F.count(F.lit(1)).alias("reviews"), F.sum("score").cast("long").alias("score_sum")
     ).withColumn("bucket", _bucket("seller_id"))
     return _start(per_seller, checkpoint, "update", available_now, _merge_sink(table_path, ["seller_id"], "bucket"))
 
