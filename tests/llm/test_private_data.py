@@ -84,6 +84,13 @@ def test_forest_judges_numbers_and_addresses_without_a_check(spark):
         assert [(s.kind, text[s.start : s.end]) for s in r.spans] == [wanted] * (wanted is not None) and not r.certain, text
 
 
+def test_every_example_is_learnt_from(spark):
+    prose = spark.range(21_000).select(
+        F.col("id").alias("row"), F.lit("prose").alias("kind"), F.lit(5).alias("start"), F.lit(False).alias("strict"), F.lit(False).alias("valid"),
+        F.lit("sold at 5.30").alias("match"), F.lit("").alias("before"), F.lit("").alias("after"))
+    assert private_data.examples_of(prose).count() == 21_000
+
+
 def test_time_follows_the_length_of_a_text_full_of_numbers(spark):
     docs = spark.createDataFrame([(1, "+1 555 010 1234 x, " * 100_000 + "4 y " * 100_000)], "doc_id long, text string")
     start = time.monotonic()
