@@ -35,8 +35,12 @@ def sale_features_at_purchase(m: Marketplace) -> DataFrame:
     Of the seller: earlier sales, how many of them were delivered by then and how many late, and the number and mean score of
     the reviews answered by then. Of the buyer, a person who may have several customer ids: earlier orders.
     """
+    # Equal times share a rank, so it counts the person's orders before this one. The sales then carry that number, not the person.
+    earlier = F.rank().over(Window.partitionBy("unique_id").orderBy("purchase_timestamp")) - 1
     orders = m.purchases.select(
-        F.col("id").alias("order_id"), "customer_id", "purchase_timestamp", "delivered_customer_date", "estimated_delivery_date").join(customer_persons(m), "customer_id")
+        F.col("id").alias("order_id"), "customer_id", "purchase_timestamp", "delivered_customer_date", "estimated_delivery_date").join(customer_persons(m), "customer_id").select(
+        "order_id", "purchase_timestamp", "delivered_customer_date", "estimated_delivery_date",
+        F.when(F.col("unique_id").isNotNull(), earlier).otherwise(0).cast("long").alias("buyer_orders"))
     sales = m.order_products.select("order_id", "seller_id").distinct().join(orders, "order_id")
     bought, delivered = F.col("purchase_timestamp"), F.col("delivered_customer_date")
     names = ["seller_sales", "seller_deliveries", "seller_late", "seller_reviews", "scores"]
@@ -50,11 +54,10 @@ def sale_features_at_purchase(m: Marketplace) -> DataFrame:
         event(sales.where(delivered.isNotNull()), F.greatest(bought, delivered), seller_deliveries=1,
               seller_late=F.coalesce(delivered > F.col("estimated_delivery_date"), F.lit(False)).cast("int"))).unionByName(
         event(reviewed, F.greatest(bought, "answer_timestamp"), seller_reviews=1, scores=F.col("score")))
-    asked = sales.select("order_id", "seller_id", "unique_id", bought.alias("at"))
+    asked = sales.select("order_id", "seller_id", "buyer_orders", bought.alias("at"))
     with_seller = known_before(asked, events, "seller_id", names)
-    with_buyer = known_before(with_seller, orders.select("unique_id", bought.alias("at"), F.lit(1).alias("buyer_orders")), "unique_id", ["buyer_orders"])
     mean = F.when(F.col("seller_reviews") > 0, F.col("scores") / F.col("seller_reviews"))
-    return with_buyer.select(
+    return with_seller.select(
         "order_id", "seller_id", F.col("at").alias("purchase_timestamp"), *names[:4], mean.alias("seller_mean_score"), "buyer_orders")
 
 

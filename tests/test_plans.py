@@ -4,8 +4,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from feira import jobs
+from feira.model import TABLE_SCHEMAS, Marketplace
+from feira.plans import features
 
 
 def plan_text(df) -> str:
@@ -51,3 +54,15 @@ def test_no_python_evaluation_in_reports(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
         checked += 1
     assert checked > 40
+
+
+def made_up_tables(spark, rows: int) -> Marketplace:
+    """All tables with rows that hold their number in every column; only good for plans and counts."""
+    return Marketplace.of(spark, **{
+        name: spark.range(rows).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in schema]) for name, schema in TABLE_SCHEMAS.items()})
+
+
+def test_sale_features_order_persons_without_their_sales(spark):
+    plan = features.sale_features_at_purchase(made_up_tables(spark, 40))._jdf.queryExecution().optimizedPlan().toString()
+    by_person = [line for line in plan.splitlines() if "Window [" in line and "unique_id" in line]
+    assert by_person and not any("seller" in line for line in by_person)
