@@ -10,6 +10,8 @@ from feira.functions.measures import money, volume
 from feira.model import Marketplace
 from feira.plans.common import order_review_sums, orders, product_categories
 
+LINES_A_PART = 200_000  # item lines whose buyers one task of the cube marks
+
 
 def sales_mart(m: Marketplace) -> DataFrame:
     """One row per item line with its order, buyer, product and seller, and the number and mean score of the order's reviews.
@@ -48,25 +50,39 @@ def sales_cube(m: Marketplace) -> DataFrame:
     ``all_months``, ``all_states`` and ``all_categories`` tell a subtotal from a group whose state or category is NULL.
 
     Lines are first reduced to a row for each order and category. An order belongs to one month and state, so it is counted by
-    adding up: once for each of its categories where these are told apart, and once, at its first category, where they aren't. Only
-    buyers, who come back in other months and states, are counted as distinct values inside the cube.
+    adding up: once for each of its categories where these are told apart, and once, at its first category, where they aren't.
+    Buyers come back in other months and states, so each subtotal adds up a mark of its own, which one row of a buyer in each of
+    its groups has. The cube then keeps a row per group in memory, not a row per group and buyer.
     """
     customers = m.customers.select(F.col("id").alias("customer_id"), "unique_id", "state")
     lines = m.order_products.select("order_id", "product_id", "price").join(product_categories(m), "product_id")
     per_category = lines.groupBy("order_id", "category_name").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
     first = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1
     baskets = per_category.withColumn("first", first.cast("long")).join(orders(m, period="month"), "order_id").join(customers, "customer_id")
-    per_buyer = baskets.groupBy(F.col("period").alias("month"), "state", "category_name", "unique_id").agg(
+    # One exchange by buyer serves the grouping and all marks. Its parts grow in number with the lines, not in size.
+    per_buyer = baskets.repartition(1 + m.order_products.count() // LINES_A_PART, "unique_id").groupBy(
+        F.col("period").alias("month"), "state", "category_name", "unique_id").agg(
         F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.sum("first").alias("first"))
-    summed = per_buyer.cube("month", "state", "category_name").agg(
+    known = F.col("unique_id").isNotNull()
+    marked, marks = per_buyer.withColumn("buyer", known.cast("long")), {(0, 0, 0): "buyer"}
+    columns = ["month", "state", "category_name"]
+    for turn in range(3):  # subtotals whose marks need the same order follow each other
+        order = columns[turn:] + columns[:turn]
+        for n in (2, 1, 0)[: 3 if turn == 0 else 2]:
+            one = F.row_number().over(Window.partitionBy("unique_id", *order[:n]).orderBy(*order[n:])) == 1
+            mark = marks[tuple(int(c not in order[:n]) for c in columns)] = "_".join(["buyer_by", *order[:n]])
+            marked = marked.withColumn(mark, (known & one).cast("long"))
+    summed = marked.cube(*columns).agg(
         F.grouping("month").alias("no_month"), F.grouping("state").alias("no_state"), F.grouping("category_name").alias("no_category"),
         F.sum("lines").alias("lines"), money(F.sum("revenue")).alias("revenue"), F.sum("orders").alias("orders"), F.sum("first").alias("first"),
-        F.count_distinct("unique_id").alias("buyers"))
+        *[F.sum(mark).alias(mark) for mark in marks.values()])
+    buyers = F.coalesce(*[
+        F.when((F.col("no_month") == m) & (F.col("no_state") == s) & (F.col("no_category") == c), F.col(mark)) for (m, s, c), mark in marks.items()])
     # Without any sale the cube would hold an empty grand total.
     return summed.where("lines is not null").select(
         (F.col("no_month") == 1).alias("all_months"), (F.col("no_state") == 1).alias("all_states"), (F.col("no_category") == 1).alias("all_categories"),
         "month", "state", "category_name", "lines", "revenue",
-        F.when(F.col("no_category") == 1, F.col("first")).otherwise(F.col("orders")).alias("orders"), "buyers")
+        F.when(F.col("no_category") == 1, F.col("first")).otherwise(F.col("orders")).alias("orders"), buyers.alias("buyers"))
 
 
 SALES_CUBE_SQL = """

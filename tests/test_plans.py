@@ -2,13 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from feira import jobs
 from feira.model import TABLE_SCHEMAS, Marketplace
-from feira.plans import features
+from feira.plans import features, mart
 
 
 def plan_text(df) -> str:
@@ -62,6 +63,12 @@ def made_up_tables(spark, rows: int) -> Marketplace:
         name: spark.range(rows).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in schema]) for name, schema in TABLE_SCHEMAS.items()})
 
 
+def test_cube_deals_buyers_over_more_parts_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(mart, "LINES_A_PART", 10)
+    plan = mart.sales_cube(made_up_tables(spark, 40))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(unique_id#\d+, 5\)", plan)
+
+
 def test_sale_features_order_persons_without_their_sales(spark):
     plan = features.sale_features_at_purchase(made_up_tables(spark, 40))._jdf.queryExecution().optimizedPlan().toString()
     by_person = [line for line in plan.splitlines() if "Window [" in line and "unique_id" in line]
