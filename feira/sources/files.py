@@ -4,13 +4,19 @@ Each raw file is read with a declared schema (no inference pass over the
 data), its columns are renamed to the short names the reports use, and it
 is written as one Parquet table. Quoted fields may hold commas and any
 Unicode. Orders, item lines and payments hold ids, codes, numbers and times
-alone, so their files are split and read in parallel. The other tables hold
-free text that may break lines; their files are read whole, so a large export
-should bring them as many files (a folder of part files works the same as one).
+alone, so their files are split at any line. The other tables hold free text
+that may break lines; ``csv_records`` splits their files between records. Both
+are read in parallel, and a folder of part files works the same as one file.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,10 +87,92 @@ def csv_options(table: str) -> dict[str, str]:
     }
 
 
+# A line that starts outside quotes and ends within a quoted field. A quote opens a field only as its first character.
+_ENDS_QUOTED = re.compile(r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\Z')
+
+
+def ends_quoted(line: str, quoted: bool) -> bool:
+    """Whether a quoted field is still open after ``line``, given whether one was open before it."""
+    if '"' not in line:
+        return quoted
+    return _ENDS_QUOTED.match(f'"{line}' if quoted else line) is not None
+
+
+def _split_summary(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[str | None, bool, bool]]:
+    """The first line if the split begins a file, and whether the split ends in quotes when it starts outside and inside them."""
+    header, outside, inside = None, False, True
+    for offset, line in lines:
+        if offset == 0:
+            header = line
+        outside, inside = ends_quoted(line, outside), ends_quoted(line, inside)
+    yield header, outside, inside
+
+
+def _rest_of_record(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[list[str], bool]]:
+    """The lines that end the record in which a split starts, and whether the record goes on after the split."""
+    taken, quoted = [], True
+    for _, line in lines:
+        taken.append(line)
+        quoted = ends_quoted(line, quoted)
+        if not quoted:
+            break
+    yield taken, quoted
+
+
+def csv_records(spark: SparkSession, path: str, columns: Iterable[str]) -> RDD[str]:
+    """The records of headed CSV files as one text each, without the headers; quoted fields may hold line breaks.
+
+    Files are split at lines. One pass finds the splits that start within a quoted field; the
+    record cut there is completed in the split where it began, so no task reads a whole file.
+    """
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    lines = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text",
+        conf={"textinputformat.record.delimiter": "\n", "mapreduce.input.fileinputformat.split.maxsize": str(size)},
+    )
+    starts_quoted, returns, quoted, ends_in_return = [], [], False, False
+    for header, outside, inside in lines.mapPartitions(_split_summary).collect():
+        if header is not None:
+            quoted, ends_in_return = False, header.endswith("\r")
+            names = next(csv.reader([header.removesuffix("\r")]), [])
+            if [n.lower() for n in names] != [c.lower() for c in columns]:
+                raise ValueError(f"{path} has the columns {names}, not {list(columns)}")
+        starts_quoted.append(quoted)
+        returns.append(ends_in_return)
+        quoted = inside if quoted else outside
+    cut = [split for split, inside in enumerate(starts_quoted) if inside]
+    rests = dict(zip(cut, spark.sparkContext.runJob(lines, _rest_of_record, cut))) if cut else {}
+
+    def records(split: int, part: Iterable[tuple[int, str]]) -> Iterator[str]:
+        record, quoted = [], False
+        if split in rests:
+            part = islice(part, len(rests[split][0]), None)
+        for offset, line in part:
+            if offset == 0:
+                continue
+            record.append(line)
+            quoted = ends_quoted(line, quoted)
+            if not quoted:
+                yield "\n".join(record).removesuffix("\r" if returns[split] else "")
+                record = []
+        if record:
+            while quoted and split + 1 in rests:
+                split += 1
+                rest, quoted = rests[split]
+                record.extend(rest)
+            yield "\n".join(record).removesuffix("\r" if returns[split] else "")
+
+    return lines.mapPartitionsWithIndex(records)
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw file (or folder of part files) and rename its columns to the short names."""
     _, raw_names = RAW_EXPORT[table]
-    df = spark.read.schema(raw_schema(table)).options(**csv_options(table)).csv(path)
+    reader = spark.read.schema(raw_schema(table)).options(**csv_options(table))
+    if table in ONE_LINE_TABLES:
+        df = reader.csv(path)
+    else:
+        df = reader.option("header", "false").option("lineSep", "\n").csv(csv_records(spark, path, raw_names))
     renames = {raw: f.name for raw, f in zip(raw_names, TABLE_SCHEMAS[table].fields)}
     return df.withColumnsRenamed(renames)
 

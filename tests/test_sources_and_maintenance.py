@@ -81,6 +81,32 @@ def test_item_lines_are_read_in_several_parts(spark, sf0001, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_texts_with_line_breaks_are_read_in_several_parts(spark, scratch_dir, line_end):
+    # Made-up reviews: line breaks, commas and quotes at every place of a text, texts and a line longer than several splits, and a stray quote.
+    texts = [["a\nb", 'x,\n"y",\n', '"\n"', "", None, "plain", "\r\n,", 'he said ""\n'][i % 8] for i in range(400)]
+    texts[200] = 'long, "text"\n' * 700
+    texts[300] = "short\n" + "long line " * 900 + "\nshort"
+    day = dt.datetime(2017, 1, 2)
+    rows = [dict(id=i, order_id=i, score=1 + i % 5, comment_title='5" pipe' if i % 9 == 0 else "t", comment_message=text,
+                 creation_date=day, answer_timestamp=day) for i, text in enumerate(texts)]
+    _, raw_names = RAW_EXPORT["reviews"]
+    path = os.path.join(scratch_dir, "reviews.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(",".join(raw_names) + line_end)
+        for r in rows:
+            text = "" if r["comment_message"] is None else '"' + r["comment_message"].replace('"', '""') + '"'
+            file.write(f"{r['id']},{r['order_id']},{r['score']},{r['comment_title']},{text},{day},{day}{line_end}")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        read = read_raw_csv(spark, path, "reviews")
+        assert read.rdd.getNumPartitions() > 10
+        assert _bag(read) == _bag(frame(spark, "reviews", rows))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_jdbc_read_needs_exactly_one_source(spark):
     """Argument checks only: no database runs in the tests."""
     with pytest.raises(ValueError):
