@@ -45,7 +45,8 @@ def merge_by_key(
     with one key are refused. Running the same merge again leaves the table as it is.
 
     ``stays_put`` says that a key fixes its partition, as a day fixes its month. Replaced rows then lie in the
-    partitions of the updates, and no other part of the table is read.
+    partitions of the updates, and no other part of the table is read. Each partition is then written by one task, since
+    such tables hold few rows a partition and every task would else add a small file to each.
     """
     finish_swap(spark, path)
     keys = list(keys)
@@ -56,7 +57,8 @@ def merge_by_key(
     if not latest_by and updates.distinct().groupBy(*keys).count().where("count > 1").limit(1).count():
         raise ValueError(f"several updates with the same {', '.join(keys)}: name the column that orders them in latest_by")
     if not path_exists(spark, path):
-        write_partitioned(upd.select(*cols), path, partition_column)
+        new = upd.select(*cols)
+        write_partitioned(new.repartition(partition_column) if stays_put else new, path, partition_column)
         return spark.read.parquet(path)
     base = spark.read.parquet(path).select(*cols)
     upd_keys = upd.select(*keys)
@@ -68,6 +70,8 @@ def merge_by_key(
     touched = touched_partitions(places, partition_column)
     affected = base.where(in_partitions(partition_column, [v for v, _ in touched]))
     merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd.select(*cols))
+    if stays_put:
+        merged = merged.repartition(partition_column)
     replace_partitions(spark, merged, path, partition_column, [t for _, t in touched])
     return spark.read.parquet(path)
 

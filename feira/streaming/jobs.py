@@ -25,6 +25,7 @@ from feira.functions.dates import days_between, month_start
 from feira.model import TABLE_SCHEMAS
 from feira.plans.maintenance import merge_by_key
 from feira.plans.quality import LINE_COLUMNS
+from feira.session import run_folder
 
 BUCKETS = 16
 
@@ -89,14 +90,16 @@ def daily_revenue_by_state(
     lines: DataFrame, purchases: DataFrame, customers: DataFrame, table_path: str, checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``state, day, lines, revenue`` current as item lines stream in (orders and customers static)."""
-    orders = purchases.select(
-        F.col("id").alias("order_id"), "customer_id", F.to_date("purchase_timestamp").alias("day")
-    )
-    joined = (
-        lines.select("order_id", "price").join(orders, "order_id")
-        .join(customers.select(F.col("id").alias("customer_id"), "state"), "customer_id")
-    )
+    """Keep ``state, day, lines, revenue`` current as item lines stream in (orders and customers static).
+
+    Orders meet their customers once, when the job starts; each micro-batch reads the state and day of an order from there.
+    """
+    spark = lines.sparkSession
+    placed = f"{run_folder(spark, 'daily_revenue_by_state')}/orders"
+    orders = purchases.select(F.col("id").alias("order_id"), "customer_id", F.to_date("purchase_timestamp").alias("day"))
+    states = customers.select(F.col("id").alias("customer_id"), "state")
+    orders.join(states, "customer_id").select("order_id", "state", "day").write.parquet(placed)
+    joined = lines.select("order_id", "price").join(spark.read.parquet(placed), "order_id")
     daily = joined.groupBy("state", "day").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
     daily = daily.withColumn("month", F.trunc("day", "month"))
     return _start(daily, checkpoint, "update", available_now, _merge_sink(table_path, ["state", "day"], "month"))

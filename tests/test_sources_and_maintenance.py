@@ -180,6 +180,21 @@ def test_merge_by_key_is_idempotent(spark, scratch_dir):
     assert {r[2] for r in once} == {"delivered"}
 
 
+def test_merges_of_aggregates_write_one_file_per_partition(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "days")
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the micro-batches of a stream
+    try:
+        for added in (0, 1):
+            days = spark.range(400).select(F.col("id").alias("day"), (F.col("id") + added).alias("lines"), (F.col("id") % 3).alias("month"))
+            maintenance.merge_by_key(spark, path, days, ["day"], "month", stays_put=True)
+            for month in range(3):
+                assert len([f for f in os.listdir(f"{path}/month={month}") if f.endswith(".parquet")]) == 1
+        assert _bag(spark.read.parquet(path).select("day", "lines")) == sorted(((i, i + 1) for i in range(400)), key=repr)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+
+
 def test_refresh_monthly_orders_matches_full_recompute(spark, scratch_dir):
     customers = frame(spark, "customers", [dict(id=i, unique_id=str(i), zip_prefix="0", city="c",
                                                 state=None if i == 3 else ("SP" if i % 2 else "RJ")) for i in range(1, 6)])
