@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feira.llm.collocations import _scores, collocations, frequent_phrases
+from feira.llm.collocations import _scores, collocations, count_phrases, frequent_phrases, phrase_slots
 
 LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -61,6 +63,25 @@ def test_counts_are_exact_even_where_all_phrases_share_slots(spark, shards, slot
     assert got == want | {(lang, ""): n for lang, n in words_in.items() if n}
 
 
+def test_phrases_are_settled_once_their_own_cycle_is_over():
+    joined = np.zeros(1 << 16, np.uint16)
+    joined[phrase_slots(["en\ta", "en\tb", "en\tc"], len(joined))] = [1, 1, 2]
+    found = count_phrases(pa.array(["en"]), pa.array(["a b. b c. a b. c d"]), joined, step=2, shards=2, longest=5)
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    # "a b" was counted in step 1 too, "b c" still has a step to go.
+    assert sorted(rows) == [("en\ta b", 2, 2), ("en\tb c", 1, 3)]
+
+
+@pytest.mark.parametrize("shards", [2, 3])
+def test_null_empty_and_repeated_rows(spark, shards):
+    rows = made_texts(3, 100) * 3 + [(None, None), ("en", ""), (None, "a a. A a"), ("", "a a a")] * 20
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = {(r.lang, r.phrase): r["count"] for r in frequent_phrases(docs, 20, 5, shards).where("lang <> ''").collect()}
+    counts, words_in = plain_counts([(lang, text) for lang, text in rows if lang != ""])
+    want = {(lang, " ".join(p)): a for lang, seen in counts.items() for p, a in seen.items() if a >= 20}
+    assert got == want | {(lang, ""): n for lang, n in words_in.items() if n}
+
+
 def test_ranks_match_plain_counts(spark):
     rows = made_texts(2, 500)
     docs = spark.createDataFrame(rows, "lang string, text string").withColumn("phrase", F.lit("x")).withColumn("shard", F.lit(9))
