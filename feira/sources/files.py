@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,7 +186,8 @@ def ingest_csv_tables(
     failed run leaves the previous table whole.
 
     Files not named in ``RAW_EXPORT`` (such as the geolocation file) are
-    never read. Returns ``table, rows`` with the rows written per table.
+    never read. Returns ``table, rows`` with the rows written per table, counted
+    during the write; a table without rows is left out.
     """
     names = list(tables or RAW_EXPORT)
     counts = []
@@ -195,11 +196,7 @@ def ingest_csv_tables(
         if file_name in EXCLUDED_FILES:
             continue
         df = read_raw_csv(spark, f"{source_dir.rstrip('/')}/{file_name}", table)
-        out = table_path(target_dir, table)
-        replace_folder_atomically(spark, df, out)
-        written = spark.read.parquet(out).select(F.lit(table).alias("table"), F.lit(1).alias("_one"))
-        counts.append(written.groupBy("table").agg(F.count("_one").alias("rows")))
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        written = Observation()
+        replace_folder_atomically(spark, df.observe(written, F.count(F.lit(1)).alias("rows")), table_path(target_dir, table))
+        counts.append((table, written.get["rows"]))
+    return spark.createDataFrame([(table, rows) for table, rows in counts if rows], "table string, rows long")

@@ -66,6 +66,25 @@ def test_every_table_survives_its_raw_file(spark, sf0001, scratch_dir):
         assert _bag(Marketplace(spark, target).table(table)) == _bag(df), table
 
 
+def test_ingest_counts_rows_while_it_writes_them(spark, scratch_dir):
+    # Made-up tables: repeated rows and null texts count, and a table without rows is written but not listed.
+    sources = {
+        "category_names": frame(spark, "category_names", [dict(category_name="moda", category_name_english=None)] * 2),
+        "sellers": frame(spark, "sellers", []),
+    }
+    raw_dir, target = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "tables")
+    os.makedirs(raw_dir)
+    for table, text in (("category_names", "moda,\nmoda,\n"), ("sellers", "")):
+        file_name, raw_names = RAW_EXPORT[table]
+        with open(os.path.join(raw_dir, file_name), "w") as file:
+            file.write(f"{','.join(raw_names)}\n{text}")
+    counts = ingest_csv_tables(spark, raw_dir, target, tables=list(sources))
+    assert [tuple(r) for r in counts.collect()] == [("category_names", 2)]
+    assert counts.inputFiles() == []
+    for table, df in sources.items():
+        assert _bag(Marketplace(spark, target).table(table)) == _bag(df), table
+
+
 def test_item_lines_are_read_in_several_parts(spark, sf0001, scratch_dir):
     lines = Marketplace(spark, sf0001).order_products
     _, raw_names = RAW_EXPORT["order_products"]
