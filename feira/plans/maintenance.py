Compute merge updates once and share them between steps (upsert_purchase_updates)

Symptom: Merging a batch of order changes computed the batch again for each step: the check for clashing updates, the search for touched months and the rewrite.
Evidence: On 600,000 orders each merge computed its batch five times, reading 1.8 million rows each time, and its joins shuffled the whole orders table twice because the size of the batch was unknown.
Fix: The batch is reduced to one row per key and checked for clashes in one pass, and written to a folder that lasts as long as the merge. All steps read it there, and Spark knows its size when it plans the joins. Streams that merge their batches no longer cache them, since each is read once.
Effect: at 1 GB of input CPU 370 -> 261 s, shuffle 0.81 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 3.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 239 -> 273 MB; at 6 GB of input CPU 939 -> 640 s, shuffle 4.83 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 45.40 -> 18.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 349 -> 263 s, shuffle 0.81 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 3.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 239 -> 273 MB.

@@ -9,7 +9,8 @@ so no job overwrites files it is still reading and nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from feira.functions.dates import month_start
 from feira.model import Marketplace
 from feira.operators.series import null_safe_join
 from feira.plans import reports, sales
-from feira.session import run_folder
+from feira.session import remove_own_folder, run_folder
 from feira.sources.sinks import (
     finish_swap, in_partitions, partitions_with_marker, path_exists, publish_report, read_report, replace_folder_atomically,
     replace_partitions, touched_partitions, write_text_file,
@@ -32,6 +33,18 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     replace_folder_atomically(df.sparkSession, df, path, partition_by=partition_column)
 
 
+@contextmanager
+def written_once(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` as a table in a folder of this run, for steps that would each compute it again; the folder goes when they are done."""
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def merge_by_key(
     spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_column: str,
     latest_by: str | None = None, stays_put: bool = False,
@@ -53,26 +66,29 @@ def merge_by_key(
     cols = [c for c in updates.columns if c != latest_by]
     rest = [c for c in cols if c not in keys]
     order = [latest_by] if latest_by else []
-    upd = updates.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*").drop(*order)
-    if not latest_by and updates.distinct().groupBy(*keys).count().where("count > 1").limit(1).count():
-        raise ValueError(f"several updates with the same {', '.join(keys)}: name the column that orders them in latest_by")
-    if not path_exists(spark, path):
-        new = upd.select(*cols)
-        write_partitioned(new.repartition(partition_column) if stays_put else new, path, partition_column)
-        return spark.read.parquet(path)
-    base = spark.read.parquet(path).select(*cols)
-    upd_keys = upd.select(*keys)
-    # The partitions to rewrite: those of the updates and, where a key may change partition, of the
-    # rows they replace. Only their folders are read again for the rewrite.
-    places = upd.select(partition_column)
-    if not stays_put:
-        places = places.unionByName(null_safe_join(base, upd_keys, keys, "left_semi").select(partition_column))
-    touched = touched_partitions(places, partition_column)
-    affected = base.where(in_partitions(partition_column, [v for v, _ in touched]))
-    merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd.select(*cols))
-    if stays_put:
-        merged = merged.repartition(partition_column)
-    replace_partitions(spark, merged, path, partition_column, [t for _, t in touched])
+    row = F.struct(*order, *rest)
+    differ = F.lit(False) if latest_by else ~F.max(row).eqNullSafe(F.min(row))
+    latest = updates.groupBy(*keys).agg(F.max(row).alias("_row"), differ.alias("_differ")).select(*keys, "_row.*", "_differ").drop(*order)
+    with written_once(latest, "merge") as upd:
+        if not latest_by and upd.where("_differ").limit(1).count():
+            raise ValueError(f"several updates with the same {', '.join(keys)}: name the column that orders them in latest_by")
+        upd = upd.select(*cols)
+        if not path_exists(spark, path):
+            write_partitioned(upd.repartition(partition_column) if stays_put else upd, path, partition_column)
+            return spark.read.parquet(path)
+        base = spark.read.parquet(path).select(*cols)
+        upd_keys = upd.select(*keys)
+        # The partitions to rewrite: those of the updates and, where a key may change partition, of the
+        # rows they replace. Only their folders are read again for the rewrite.
+        places = upd.select(partition_column)
+        if not stays_put:
+            places = places.unionByName(null_safe_join(base, upd_keys, keys, "left_semi").select(partition_column))
+        touched = touched_partitions(places, partition_column)
+        affected = base.where(in_partitions(partition_column, [v for v, _ in touched]))
+        merged = null_safe_join(affected, upd_keys, keys, "left_anti").unionByName(upd)
+        if stays_put:
+            merged = merged.repartition(partition_column)
+        replace_partitions(spark, merged, path, partition_column, [t for _, t in touched])
     return spark.read.parquet(path)
 
 

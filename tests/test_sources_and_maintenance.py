@@ -183,6 +183,26 @@ def test_merge_moves_a_key_to_its_new_partition(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.select("id", "v", "part").collect()) == [(1, "x2", 3), (2, "y", 2)]
 
 
+def test_merge_computes_its_updates_once(spark, scratch_dir):
+    # Made-up updates: a NULL key, a key that moves, and an update that comes twice.
+    path, schema = os.path.join(scratch_dir, "keyed"), "id long, v string, part int"
+    maintenance.write_partitioned(spark.createDataFrame([(1, "x", 1), (None, "n", 1), (2, "y", 2)], schema), path, "part")
+    rows = [(None, "n2", 1), (1, None, 3), (1, None, 3), (4, "new", None)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    updates = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    got = maintenance.merge_by_key(spark, path, updates, ["id"], "part")
+    assert computed.value == len(rows)
+    want = sorted([(None, "n2", 1), (1, None, 3), (2, "y", 2), (4, "new", None)], key=repr)
+    assert _bag(got.select("id", "v", "part")) == want
+    assert _bag(maintenance.merge_by_key(spark, path, updates.limit(0), ["id"], "part").select("id", "v", "part")) == want
+
+
 def test_merge_by_key_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "orders")
     base = frame(spark, "purchases", [
